@@ -51,3 +51,17 @@ def typed_activity(text_rows: DataFrame) -> DataFrame:
         F.col("received_at").try_cast("timestamp_ntz").alias("received_at"),
         "source_file",
     )
+
+
+def read_activity_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read an activity export with the declared all-text schema, from header CSV or from Parquet.
+
+    Parquet carries its own types; its columns are checked against the declared names (a missing column
+    fails the read) and cast to text, so both formats enter the jobs identically."""
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_activity_csv(spark, path)
+    df = spark.read.parquet(path)
+    missing = [c for c in ACTIVITY_COLUMNS if c not in df.columns]
+    if missing:
+        raise ValueError(f"activity export at {path} lacks columns {missing}")
+    return df.select(*[F.col(c).cast("string").alias(c) for c in ACTIVITY_COLUMNS])
