@@ -94,7 +94,7 @@ def time_bucket_totals(
 def _day_bucket(key: str = KEY):
     # The first eight characters of a minute key are its day: an order-preserving bucket of at most
     # 1,440 minute rows.
-    return [("_day", F.substring(F.col(key), 1, 8))]
+    return [("_day", F.coalesce(F.substring(F.col(key), 1, 8), F.lit("")))]
 
 
 def minute_ordinal(minutes: DataFrame, key: str = KEY, name: str = "row_num") -> DataFrame:

@@ -35,11 +35,13 @@ def click_order() -> list[Column]:
 
 
 def _click_buckets() -> list[tuple[str, Column]]:
-    # Order-preserving, never null, and each bucket holds at most ID_RANGE distinct impressions.
+    # Order-preserving and never null: the day (nulls last), then ranges of ID_RANGE impression ids
+    # within the day, so no bucket holds more than ID_RANGE distinct impressions. A product has one
+    # bucket per day and id range -- a small table even for a product holding a third of the log.
     return [
         ("_date_missing", F.col("date").isNull()),
         ("_date", F.coalesce(F.col("date"), F.lit("1970-01-01").cast("date"))),
-        ("_id_range", F.floor(F.col("impression_id") / ID_RANGE).cast("bigint")),
+        ("_id_range", F.coalesce(F.floor(F.col("impression_id") / ID_RANGE).cast("bigint"), F.lit(-1).cast("bigint"))),
     ]
 
 

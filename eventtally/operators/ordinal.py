@@ -28,9 +28,13 @@ def with_ordinal(
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order_by`` order within each ``partition_by`` group.
 
-    ``buckets`` are ``(name, expression)`` pairs of non-null expressions whose ascending order is a prefix
-    of ``order_by``: every row of an earlier bucket sorts before every row of a later one. The result equals
-    ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``.
+    ``buckets`` are ``(name, expression)`` pairs of non-nullable expressions whose ascending order is a
+    prefix of ``order_by``: every row of an earlier bucket sorts before every row of a later one. The result
+    equals ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``.
+
+    Work per task is bounded by the bucket size for the rows and by the number of buckets of one
+    ``partition_by`` group for the offsets: the running sum over bucket counts is the only step that sees
+    all buckets of a group, and it sees one small row per bucket.
     """
     bucket_names = [b for b, _ in buckets]
     keyed = df.select("*", *[expr.alias(b) for b, expr in buckets])
@@ -42,14 +46,12 @@ def with_ordinal(
     )
     offsets = counts.select(*keys, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET))
 
-    # Null-safe equality: bucket keys are never null, and an ordinary equality would make Catalyst infer
-    # not-null filters and push them, with the bucket expressions, down into the input's plan.
+    # The rows are shuffled once, on the bucket keys: the offsets (one row per bucket) are the build side
+    # of a shuffled hash join, and the numbering window then reuses the join's partitioning. Bucket keys
+    # must be non-nullable expressions so that Catalyst infers no not-null filters from the join.
     within = Window.partitionBy(*keys).orderBy(*order_by)
-    offsets = offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], _OFFSET)
-    condition = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)]
     return (
-        keyed.join(offsets, on=condition, how="inner")
-        .drop(*[f"_o{i}" for i in range(len(keys))])
+        keyed.join(offsets.hint("shuffle_hash"), on=keys, how="inner")
         .withColumn(name, F.col(_OFFSET) + F.row_number().over(within))
         .drop(*bucket_names, _OFFSET)
     )
