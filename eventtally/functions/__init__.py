@@ -4,6 +4,7 @@ from eventtally.functions.tiers import PRICE_TIER_EDGES, UNKNOWN_TIER, price_tie
 from eventtally.functions.timeparse import (
     STRICT_TIME_PATTERN,
     day_of_minute,
+    hour_of_minute,
     minute_key_text,
     minute_number,
     parse_event_time,
@@ -15,6 +16,7 @@ __all__ = [
     "STRICT_TIME_PATTERN",
     "UNKNOWN_TIER",
     "day_of_minute",
+    "hour_of_minute",
     "minute_key_text",
     "minute_number",
     "parse_event_time",

@@ -65,12 +65,13 @@ def _count_by(rows: DataFrame, key) -> DataFrame:
 def minute_counts_numeric(
     activity: DataFrame, clock: int = 24, time: str = "time", action: str = "action"
 ) -> DataFrame:
-    """``minute`` (BIGINT yyyyMMddHHmm), opens and closes for every minute with a counted row."""
+    """``minute`` (minutes since 1970-01-01, see :func:`minute_number`), opens and closes for every minute
+    with a counted row."""
     return _count_by(_open_close_rows(activity, time, action), minute_number("_ts", clock))
 
 
-def _with_text_key(df: DataFrame, minute: str = "minute") -> DataFrame:
-    return df.select(minute_key_text(minute).alias(KEY), OPENS, CLOSES)
+def _with_text_key(df: DataFrame, clock: int = 24) -> DataFrame:
+    return df.select(minute_key_text("minute", clock).alias(KEY), OPENS, CLOSES)
 
 
 def minute_action_counts(
@@ -79,7 +80,7 @@ def minute_action_counts(
     """One row per minute with at least one open or close: ``timestamp`` (yyyyMMddHHmm text) and the
     counts of each, 0 when absent. ``clock=12`` keys minutes on a 12-hour dial without AM/PM, merging
     morning and afternoon minutes as the original job did."""
-    return _with_text_key(minute_counts_numeric(activity, clock, time, action))
+    return _with_text_key(minute_counts_numeric(activity, clock, time, action), clock)
 
 
 def time_bucket_totals(
@@ -117,7 +118,7 @@ def row_block_totals(minutes: DataFrame, size: int = 10, key: str = KEY) -> Data
             F.sum(OPENS).cast("bigint").alias(OPENS),
             F.sum(CLOSES).cast("bigint").alias(CLOSES),
         )
-        .select(minute_key_text("_first").alias(key), OPENS, CLOSES)
+        .select(F.lpad(F.col("_first").cast("string"), 12, "0").alias(key), OPENS, CLOSES)
     )
 
 
@@ -213,11 +214,11 @@ def hourly_activity_profile(activity: DataFrame, time: str = "time", action: str
     """Opens and closes per hour of day over the whole period, the number of days active in that hour and
     the average (opens + closes) per active day."""
     m = minute_counts_numeric(activity, 24, time, action)
-    per_day_hour = m.groupBy(F.floor(F.col("minute") / 100).alias("_day_hour")).agg(
+    per_day_hour = m.groupBy(F.floor(F.col("minute") / 60).alias("_day_hour")).agg(
         F.sum(OPENS).alias("_o"), F.sum(CLOSES).alias("_c")
     )
     return (
-        per_day_hour.groupBy((F.col("_day_hour") % 100).cast("int").alias("hour"))
+        per_day_hour.groupBy(F.pmod(F.col("_day_hour"), F.lit(24)).cast("int").alias("hour"))
         .agg(
             F.sum("_o").cast("bigint").alias("opens"),
             F.sum("_c").cast("bigint").alias("closes"),
