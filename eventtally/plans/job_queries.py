@@ -158,8 +158,8 @@ def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def activity_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the export with its declared schema; returns the kept opens and closes."""
+def activity_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the Parquet export through the declared all-text schema; returns the kept opens and closes."""
     out = fresh_path(spark, "activity-ingest")
     ingest_activity(_export(spark, data_dir), f"{out}/rows").write.mode("overwrite").json(f"{out}/report")
     return read_ingested(spark, f"{out}/rows")
