@@ -116,3 +116,10 @@ def approx_minute_open_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_active_users_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_active_users_per_bucket(_activity(spark, data_dir, "time", "user_id"))
+
+
+def minute_action_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opens and closes per minute, computed by the Spark SQL statement."""
+    from eventtally.plans.spark_sql import minute_action_counts_sql as run
+
+    return run(spark, _activity(spark, data_dir, "time", "action"))

@@ -124,3 +124,10 @@ def approx_top_products_by_impressions(spark: SparkSession, data_dir: str) -> Da
 
 def sampled_ctr_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.sampled_ctr_estimate(_clicks(spark, data_dir, "product_id", "click"))
+
+
+def ctr_checkpoints_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checkpoint rows, computed by the Spark SQL statement."""
+    from eventtally.plans.spark_sql import ctr_checkpoints_sql as run
+
+    return run(spark, _clicks(spark, data_dir, "product_id", "date"))
