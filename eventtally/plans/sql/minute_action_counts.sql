@@ -1,10 +1,10 @@
--- Opens and closes per 24-hour minute key, as a full outer join of the two filtered counts.
+-- Opens and closes per 24-hour minute key, each counted with its own filter.
 WITH parsed AS (
   SELECT strftime(CASE WHEN regexp_full_match(time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?') THEN try_cast(replace(time, 'T', ' ') AS TIMESTAMP) END, '%Y%m%d%H%M') AS k, lower(action) AS a FROM activity_log
-),
-opens AS (SELECT k, count(*) AS n FROM parsed WHERE a = 'open' AND k IS NOT NULL GROUP BY k),
-closes AS (SELECT k, count(*) AS n FROM parsed WHERE a = 'close' AND k IS NOT NULL GROUP BY k)
-SELECT coalesce(o.k, c.k) AS timestamp,
-       CAST(coalesce(o.n, 0) AS BIGINT) AS actions_count_open,
-       CAST(coalesce(c.n, 0) AS BIGINT) AS actions_count_close
-FROM opens o FULL OUTER JOIN closes c ON o.k = c.k
+)
+SELECT k AS timestamp,
+       count(*) FILTER (WHERE a = 'open') AS actions_count_open,
+       count(*) FILTER (WHERE a = 'close') AS actions_count_close
+FROM parsed
+WHERE k IS NOT NULL AND a IN ('open', 'close')
+GROUP BY k
