@@ -79,7 +79,7 @@ def minute_action_counts(
 ) -> DataFrame:
     """One row per minute with at least one open or close: ``timestamp`` (yyyyMMddHHmm text) and the
     counts of each, 0 when absent. ``clock=12`` keys minutes on a 12-hour dial without AM/PM, merging
-    morning and afternoon minutes as the original job did."""
+    morning and afternoon minutes."""
     return _with_text_key(minute_counts_numeric(activity, clock, time, action), clock)
 
 
@@ -106,8 +106,8 @@ def minute_ordinal(minutes: DataFrame, key: str = KEY, name: str = "row_num") ->
 def row_block_totals(minutes: DataFrame, size: int = 10, key: str = KEY) -> DataFrame:
     """Sums over runs of ``size`` consecutive minute rows in key order, labelled by the run's first key.
 
-    Runs ignore gaps and day changes; the last run may be shorter. This is the original job's
-    "ten minutes", which are ten *rows*, not a clock period (see :func:`time_bucket_totals`)."""
+    Runs ignore gaps and day changes; the last run may be shorter. These "ten minutes" are ten
+    *rows*, not a clock period (see :func:`time_bucket_totals`)."""
     numbered = minute_ordinal(minutes, key, "_rn")
     # Keys are digit strings of one width, so the smallest number is the first key of the block; a
     # numeric minimum keeps the aggregation hash-based.

@@ -6,7 +6,7 @@ the 32-bit limits never wrap.
 Two pair definitions are offered:
 
 * ``unique`` -- positions ``i < j``; a position never pairs with itself.
-* ``interior`` -- the original program's loop bounds: ordered pairs with ``i`` over all positions and ``j``
+* ``interior`` -- the established loop bounds of the pair report: ordered pairs with ``i`` over all positions and ``j``
   over interior positions ``1 .. n-2`` only, so ``i == j`` is possible, interior pairs appear in both
   orders and a pair of the first and last position never appears.
 

@@ -15,7 +15,7 @@ def _events(spark, rows):
 
 @pytest.fixture(scope="module")
 def golden(spark):
-    """Opens and closes on 2016-07-26 shaped to reproduce the historic first output rows."""
+    """Opens and closes on 2016-07-26 shaped to give known first output rows."""
     per_minute = [(0, 26, 30)] + [(m, 14, 18) for m in range(1, 9)] + [(9, 18, 20), (10, 3, 1)]
     rows = []
     for minute, opens, closes in per_minute:

@@ -1,4 +1,4 @@
-"""Click-log operators on the historic sample shape: one row per product per day."""
+"""Click-log operators on a sample shaped like the established one: one row per product per day."""
 
 from __future__ import annotations
 
