@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventtally.functions.timeparse import day_of_minute, minute_key_text, minute_number, parse_event_time, period_start
 from eventtally.operators import activity as act
 from eventtally.sources.activity_export import ACTIVITY_SCHEMA
-from eventtally.streaming.tables import upsert_days
+from eventtally.streaming.tables import materialize, upsert_days
 
 
 def read_activity_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,9 +59,10 @@ def start_activity_counts(
     ``table_dir``; with ``peak_dir`` the periods tied for the most opens are republished there too."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        staged = materialize(_published(batch))
+        if staged is None:
             return
-        upsert_days(_published(batch), table_dir, [act.KEY])
+        upsert_days(staged, table_dir, [act.KEY])
         if peak_dir:
             stored = batch.sparkSession.read.parquet(table_dir)
             act.peak_rows(stored).coalesce(1).write.mode("overwrite").parquet(peak_dir)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampNTZType
 
-from eventtally.streaming.tables import upsert_days
+from eventtally.streaming.tables import materialize, upsert_days
 
 # Typed click record as the log delivers it.
 CLICK_SCHEMA = StructType(
@@ -60,9 +60,10 @@ def start_daily_clicks(
     day-partitioned table at ``table_dir``."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        staged = materialize(batch.withColumn("day", F.col("date")))
+        if staged is None:
             return
-        upsert_days(batch.withColumn("day", F.col("date")), table_dir, ["product_id", "date"])
+        upsert_days(staged, table_dir, ["product_id", "date"])
 
     writer = (
         streaming_daily_clicks(clicks, lateness)

@@ -12,15 +12,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventtally.sources.paths import exists
 
 
 def upsert_days(batch: DataFrame, table_dir: str, keys: Sequence[str], day: str = "day") -> None:
-    """Replace the rows of ``keys`` in the day-partitioned table at ``table_dir`` with ``batch``."""
+    """Replace the rows of ``keys`` in the day-partitioned table at ``table_dir`` with ``batch``.
+
+    ``batch`` should be materialized (for example checkpointed) by the caller: it is read twice."""
     spark = batch.sparkSession
-    batch = batch.checkpoint()
     if exists(spark, table_dir):
         touched = batch.select(day).distinct()
         stored = spark.read.parquet(table_dir).join(touched, day, "left_semi")
@@ -34,3 +34,9 @@ def upsert_days(batch: DataFrame, table_dir: str, keys: Sequence[str], day: str
         .partitionBy(day)
         .parquet(table_dir)
     )
+
+
+def materialize(batch: DataFrame) -> DataFrame | None:
+    """Checkpoint a micro-batch result once (to the shared checkpoint folder); None when it is empty."""
+    staged = batch.checkpoint()
+    return None if staged.isEmpty() else staged
