@@ -272,3 +272,54 @@ def parsed_open_close(activity: DataFrame, time: str = "time", action: str = "ac
         .where(F.col("event_time").isNotNull())
         .withColumn("minute_key", minute_key_text(minute_number("event_time")))
     )
+
+
+def user_activity_summary(
+    activity: DataFrame, time: str = "time", action: str = "action", user: str = "user_id"
+) -> DataFrame:
+    """Per user with at least one validly timed row: ``rows`` (validly timed rows, any action), ``opens``,
+    ``closes``, ``active_minutes`` (minutes with an open or close) and the first and last valid event time.
+
+    Rows are first reduced per user and minute, so a user sending a large share of all rows is summed
+    map-side instead of being gathered in one task."""
+    ts = parse_event_time(time)
+    kind = action_kind(action)
+    per_minute = (
+        activity.where(F.col(user).isNotNull())
+        .select(user, ts.alias("_ts"), kind.alias("_kind"))
+        .groupBy(user, minute_number("_ts").alias("_minute"))
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.count_if(F.col("_kind") == OPEN).alias("_opens"),
+            F.count_if(F.col("_kind") == CLOSE).alias("_closes"),
+            F.min("_ts").alias("_first"),
+            F.max("_ts").alias("_last"),
+        )
+    )
+    per_minute = drop_null_group(per_minute, "_minute", "_rows")
+    return per_minute.groupBy(user).agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.sum("_opens").cast("bigint").alias("opens"),
+        F.sum("_closes").cast("bigint").alias("closes"),
+        F.count_if(F.col("_opens") + F.col("_closes") > 0).alias("active_minutes"),
+        F.min("_first").alias("first_seen"),
+        F.max("_last").alias("last_seen"),
+    )
+
+
+def landing_file_report(
+    activity: DataFrame, late_seconds: int = 3600, time: str = "time", received_at: str = "received_at"
+) -> DataFrame:
+    """Per landing file: ``rows``, ``distinct_events`` (rows minus copies), ``invalid_time_rows``,
+    ``late_rows`` (valid rows received more than ``late_seconds`` after their event time) and the first and
+    last receipt time -- a load check for the landing area."""
+    ts = parse_event_time(time)
+    delay = F.timestamp_diff("MICROSECOND", ts, F.col(received_at))
+    return activity.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("event_id").alias("distinct_events"),
+        F.count_if(ts.isNull()).alias("invalid_time_rows"),
+        F.count_if(delay > F.lit(late_seconds * 1_000_000)).alias("late_rows"),
+        F.min(received_at).alias("first_received"),
+        F.max(received_at).alias("last_received"),
+    )

@@ -123,3 +123,13 @@ def minute_action_counts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventtally.plans.spark_sql import minute_action_counts_sql as run
 
     return run(spark, _activity(spark, data_dir, "time", "action"))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: valid rows, opens, closes, active minutes, first and last event time."""
+    return act.user_activity_summary(_activity(spark, data_dir, "time", "action", "user_id"))
+
+
+def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: rows, distinct events, invalid times, late rows, receipt span."""
+    return act.landing_file_report(_activity(spark, data_dir, "event_id", "time", "received_at", "source_file"))
