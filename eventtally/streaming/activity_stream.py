@@ -28,17 +28,24 @@ def read_activity_landing(spark: SparkSession, landing_dir: str, max_files_per_t
     return reader.parquet(landing_dir)
 
 
-def streaming_counts(records: DataFrame, period_minutes: int = 1) -> DataFrame:
+def streaming_counts(records: DataFrame, period_minutes: int = 1, lateness: str | None = None) -> DataFrame:
     """Running open and close counts per clock-aligned period (1 = per minute) of a record stream:
-    ``minute`` (period start number), opens, closes."""
+    ``minute`` (period start, minutes since 1970-01-01 on the wall clock), opens, closes.
+
+    The state store keeps one small row per period. With ``lateness`` (for example ``"7 days"``) a
+    watermark on the period start lets Spark drop the state of periods that can no longer change; rows
+    later than that are then ignored. Without it every period stays updatable, however late its rows."""
     kind = act.action_kind()
+    minute = minute_number(parse_event_time("time"))
+    start = minute if period_minutes == 1 else period_start(minute, period_minutes)
     rows = records.where(kind.isin(act.OPEN, act.CLOSE)).select(
-        minute_number(parse_event_time("time")).alias("_minute"), (kind == act.OPEN).alias("_is_open")
-    ).where(F.col("_minute").isNotNull())
-    key = F.col("_minute") if period_minutes == 1 else period_start("_minute", period_minutes)
-    return rows.groupBy(key.alias("minute")).agg(
+        F.timestamp_micros(start * 60_000_000).alias("_start"), (kind == act.OPEN).alias("_is_open")
+    ).where(F.col("_start").isNotNull())
+    if lateness:
+        rows = rows.withWatermark("_start", lateness)
+    return rows.groupBy("_start").agg(
         F.count_if("_is_open").alias(act.OPENS), F.count_if(~F.col("_is_open")).alias(act.CLOSES)
-    )
+    ).select(F.floor(F.unix_micros("_start") / 60_000_000).alias("minute"), act.OPENS, act.CLOSES)
 
 
 def _published(batch: DataFrame) -> DataFrame:
@@ -54,6 +61,7 @@ def start_activity_counts(
     period_minutes: int = 1,
     peak_dir: str | None = None,
     available_now: bool = False,
+    lateness: str | None = None,
 ) -> StreamingQuery:
     """Start the counting query. After every micro-batch the changed periods are upserted into
     ``table_dir``; with ``peak_dir`` the periods tied for the most opens are republished there too."""
@@ -68,7 +76,7 @@ def start_activity_counts(
             act.peak_rows(stored).coalesce(1).write.mode("overwrite").parquet(peak_dir)
 
     writer = (
-        streaming_counts(records, period_minutes)
+        streaming_counts(records, period_minutes, lateness)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)

@@ -81,3 +81,19 @@ def test_daily_clicks_and_dedup_survive_a_restart(spark):
     assert sorted(cls.read_daily_clicks(spark, table).collect()) == sorted(clk.product_daily_clicks(everything).collect())
     out = spark.read.parquet(dedup)
     assert out.count() == out.select("impression_id").distinct().count() == rows.select("impression_id").distinct().count()
+
+
+def test_bounded_state_keeps_rows_within_the_lateness(spark):
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/activity_log.parquet")
+    first, second = _split(rows, "received_at")
+    landing, table, ckpt = _paths("landing", "table", "ckpt")
+
+    def run():
+        records = acs.read_activity_landing(spark, landing, max_files_per_trigger=1)
+        acs.start_activity_counts(records, table, ckpt, available_now=True, lateness="30 days").awaitTermination()
+
+    first.repartition(2).write.parquet(f"{landing}/a")
+    run()
+    second.repartition(2).write.parquet(f"{landing}/b")
+    run()
+    assert sorted(acs.read_counts_table(spark, table).collect()) == sorted(act.minute_action_counts(rows).collect())
