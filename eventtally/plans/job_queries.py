@@ -173,11 +173,21 @@ def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/outcome=quarantined").select("impression_id", "product_id", "click", "date", "reason")
 
 
+def pair_sum_report_job(arrays: DataFrame, out_dir: str, target: int = 3) -> dict[str, str]:
+    """Write pair counts per array to ``counts/`` and every matching pair (positions and values) to
+    ``matches/`` under ``out_dir``; returns both paths. Counting multiplies value frequencies and never
+    lists pairs, so the count output does not wait on the (possibly large) listing."""
+    paths = {"counts": f"{out_dir}/counts", "matches": f"{out_dir}/matches"}
+    pairs.pair_sum_count(arrays, target).write.mode("overwrite").parquet(paths["counts"])
+    pairs.pair_sum_matches(arrays, target).write.mode("overwrite").parquet(paths["matches"])
+    return paths
+
+
 def pair_sum_report(spark: SparkSession, data_dir: str, target: int = 3) -> DataFrame:
-    """Pair counts per array; the matching pairs themselves are written as a side output."""
+    """Run the pair report over every array; returns the stored counts (the pairs are beside them)."""
     arrays = read_table(spark, data_dir, INT_ARRAYS, ["array_id", "vals"])
-    pairs.pair_sum_matches(arrays, target).write.mode("overwrite").parquet(fresh_path(spark, "pair-matches"))
-    return pairs.pair_sum_count(arrays, target)
+    paths = pair_sum_report_job(arrays, fresh_path(spark, "pair-report"), target)
+    return spark.read.parquet(paths["counts"])
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

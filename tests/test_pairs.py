@@ -81,3 +81,15 @@ def test_counts_and_matches_equal_brute_force(spark, data, target):
         assert listed == sorted((i, a, b) for i, p in expected.items() for a, b in p)
     by_target = {(r["array_id"], r["target"]): r["pairs"] for r in pairs.pair_sum_count_by_target(df).collect()}
     assert by_target == {(i, t): len(_brute(v, t, pairs.UNIQUE)) for i, v in enumerate(data) for t in range(-10, 11)}
+
+
+def test_report_job_stores_counts_and_pairs(spark, tmp_path):
+    from eventtally.plans.job_queries import pair_sum_report_job
+
+    df = spark.createDataFrame([(array_id, vals) for array_id, vals, _ in SAMPLES] + [(9, None)], SCHEMA)
+    paths = pair_sum_report_job(df, str(tmp_path / "report"), 3)
+    counts = {r["array_id"]: r["pairs"] for r in spark.read.parquet(paths["counts"]).collect()}
+    listed = spark.read.parquet(paths["matches"])
+    assert counts == {1: 4, 2: 1, 3: 0, 4: 0, 9: 0}
+    assert listed.count() == sum(counts.values())
+    assert listed.columns == ["array_id", "i", "j", "v_i", "v_j"]
