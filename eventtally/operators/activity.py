@@ -107,7 +107,8 @@ def row_block_totals(minutes: DataFrame, size: int = 10, key: str = KEY) -> Data
     """Sums over runs of ``size`` consecutive minute rows in key order, labelled by the run's first key.
 
     Runs ignore gaps and day changes; the last run may be shorter. These "ten minutes" are ten
-    *rows*, not a clock period (see :func:`time_bucket_totals`)."""
+    *rows*, not a clock period (see :func:`time_bucket_totals`). ``minutes`` is read twice (day counts,
+    then rows): cache it, or read it from storage, when it is costly to recompute."""
     numbered = minute_ordinal(minutes, key, "_rn")
     # Keys are digit strings of one width, so the smallest number is the first key of the block; a
     # numeric minimum keeps the aggregation hash-based.

@@ -165,12 +165,17 @@ def activity_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_ingested(spark, f"{out}/rows")
 
 
+def split_click_log_job(clicks: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write clean and quarantined click rows to separate folders under ``out_dir`` in one pass over the
+    log (one write partitioned by outcome); returns both paths. Quarantined rows carry their ``reason``."""
+    clk.split_click_log(clicks).write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    return {"clean": f"{out_dir}/outcome=clean", "quarantined": f"{out_dir}/outcome=quarantined"}
+
+
 def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write clean and quarantined click rows to separate folders in one pass; returns the quarantine."""
-    out = fresh_path(spark, "click-split")
-    clicks = read_table(spark, data_dir, CLICK_LOG)
-    clk.split_click_log(clicks).write.mode("overwrite").partitionBy("outcome").parquet(out)
-    return spark.read.parquet(f"{out}/outcome=quarantined").select("impression_id", "product_id", "click", "date", "reason")
+    """Split the click log into clean and quarantined rows; returns the quarantine."""
+    paths = split_click_log_job(read_table(spark, data_dir, CLICK_LOG), fresh_path(spark, "click-split"))
+    return spark.read.parquet(paths["quarantined"]).select("impression_id", "product_id", "click", "date", "reason")
 
 
 def pair_sum_report_job(arrays: DataFrame, out_dir: str, target: int = 3) -> dict[str, str]:
