@@ -11,6 +11,7 @@ sampled rates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -90,19 +91,20 @@ def heavy_hitter_counts(clicks: DataFrame, capacity: int = 1000) -> DataFrame:
     return summaries.groupBy("product_id").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def approx_top_products(
-    clicks: DataFrame, share: float = 0.01, capacity: int = 1000
-) -> DataFrame:
+def approx_top_products(clicks: DataFrame, share: float = 0.01, capacity: int | None = None) -> DataFrame:
     """Products holding at least ``share`` of all impressions (null products excluded), with estimated
     impression counts, from a single pass over the log.
 
-    Estimates undercount by at most ``N / (capacity + 1)``. Products are reported when their estimate
-    reaches ``share * N`` minus that bound, so every product at or above the share is reported and none
-    far below it is."""
+    Estimates undercount by at most ``N / (capacity + 1)``; the default capacity, ``10 / share`` counters,
+    keeps that below a tenth of the share. Products are reported when their estimate reaches
+    ``share * N`` minus the bound, so every product at or above the share is reported, and none below half
+    the share is, which needs ``capacity + 1 >= 2 / share``."""
+    capacity = capacity or math.ceil(10 / share)
+    if capacity + 1 < 2 / share:
+        raise ValueError(f"capacity {capacity} cannot separate a share of {share}; use at least {math.ceil(2 / share)}")
     counts = heavy_hitter_counts(clicks, capacity).cache()
     total = counts.where(F.col("product_id").isNull()).agg(F.sum("count")).first()[0] or 0
-    slack = total / (capacity + 1)
-    threshold = max(share * total - slack, 1)
+    threshold = max(share * total - total / (capacity + 1), 1)
     return counts.where(F.col("product_id").isNotNull() & (F.col("count") >= F.lit(threshold))).select(
         "product_id", F.col("count").alias("impressions")
     )

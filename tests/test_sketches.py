@@ -95,3 +95,44 @@ def test_sampled_ctr(spark, folder):
         r = 100.0 * clicks / rows
         assert 0.05 * rows < sampled < 0.15 * rows
         assert abs(rate - r) <= 4 * math.sqrt(r * (100 - r) / sampled) + 1e-9
+
+
+def test_heavy_hitters_with_pruning_and_a_hot_product(spark):
+    from collections import Counter
+
+    from eventtally.operators.sketches import approx_top_products, heavy_hitter_counts
+
+    # One product holds a third of the rows, a few hold 2-5% each, and a long tail shares the rest.
+    keys = [1] * 30_000 + [2] * 5_000 + [3] * 3_000 + [4] * 2_000
+    keys += [1_000 + (i * 7919) % 6_000 for i in range(50_000)]
+    df = spark.createDataFrame([(k,) for k in keys], "product_id long").repartition(13)
+    exact = Counter(keys)
+    n = len(keys)
+    capacity = 250
+    bounds = {r["product_id"]: r["count"] for r in heavy_hitter_counts(df, capacity).collect()}
+    assert bounds.pop(None) == n
+    assert all(exact[p] - n / (capacity + 1) <= c <= exact[p] for p, c in bounds.items())
+    got = {r["product_id"]: r["impressions"] for r in approx_top_products(df, 0.01, capacity).collect()}
+    assert {p for p, c in exact.items() if c >= 0.01 * n} <= set(got)
+    assert all(exact[p] >= 0.005 * n and abs(got[p] - exact[p]) <= n / (capacity + 1) for p in got)
+
+
+def test_sampled_ctr_on_built_rows(spark):
+    from eventtally.operators.sketches import sampled_ctr_estimate
+
+    # Product 1: 20% clicks over 40,000 rows; product 2 below the size threshold; null products ignored.
+    rows = [(1, i % 5 == 0) for i in range(40_000)] + [(2, True)] * 500 + [(None, True)] * 100 + [(1, None)] * 10
+    df = spark.createDataFrame(rows, "product_id long, click boolean")
+    got = sampled_ctr_estimate(df, fraction=0.1, min_rows=10_000, seed=3).collect()
+    assert [r["product_id"] for r in got] == [1]
+    sampled, rate = got[0]["sampled"], got[0]["click_through_rate"]
+    exact = 100.0 * 8_000 / 40_010
+    assert 3_000 < sampled < 5_000
+    assert abs(rate - exact) <= 4 * math.sqrt(exact * (100 - exact) / sampled)
+
+
+def test_heavy_hitters_refuse_too_few_counters(spark):
+    from eventtally.operators.sketches import approx_top_products
+
+    with pytest.raises(ValueError):
+        approx_top_products(spark.range(10).withColumnRenamed("id", "product_id"), 0.01, capacity=50)
