@@ -9,6 +9,7 @@ Layout written by :func:`activity_counts_job` under an output folder::
 
 Each later step reads what the earlier step stored, so a report never recomputes (or disagrees with) the
 stored counts, and a lost executor only costs the tasks of the step that was running.
+:func:`run_activity_pipeline` writes each run to its own folder and publishes it with a marker.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def activity_peak_report(spark: SparkSession, totals_path: str, out_path: str) -
     return out_path
 
 
-CURRENT = "_current"
+PUBLISHED = "_published"
 RUNS = "runs"
 
 
@@ -70,23 +71,29 @@ def run_activity_pipeline(activity: DataFrame, out_dir: str, run_id: str | None
     """Run the counts job, then both reports on the totals it stored, and publish the run.
 
     Every run writes all four outputs into its own folder ``runs/<run_id>``; only after the last one is
-    complete does ``_current`` name that folder. A run stopped midway therefore leaves nothing a reader
-    would pick up, and a rerun publishes a complete, consistent set of four outputs. Returns the run
-    folder."""
+    complete does it add a marker under ``_published`` naming the run and the time it was published.
+    Markers are only ever added, never rewritten, so a stop at any point leaves the last published run in
+    force, and a rerun publishes a complete, consistent set of four outputs. Returns the run folder."""
     spark = activity.sparkSession
     run_id = run_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     root = f"{out_dir}/{RUNS}/{run_id}"
     paths = activity_counts_job(activity, root)
     activity_average_report(spark, paths[TOTALS], f"{root}/{AVERAGES}")
     activity_peak_report(spark, paths[TOTALS], f"{root}/{PEAK}")
-    spark.createDataFrame([(run_id,)], "run_id string").coalesce(1).write.mode("overwrite").json(f"{out_dir}/{CURRENT}")
+    marker = spark.createDataFrame(
+        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "run_id string, published_at timestamp_ntz"
+    )
+    marker.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/{PUBLISHED}/{uuid.uuid4().hex}")
     return root
 
 
 def current_run(spark: SparkSession, out_dir: str) -> str:
     """Folder of the last published pipeline run under ``out_dir``."""
-    run_id = spark.read.json(f"{out_dir}/{CURRENT}").first()["run_id"]
-    return f"{out_dir}/{RUNS}/{run_id}"
+    markers = spark.read.schema("run_id string, published_at timestamp_ntz").json(f"{out_dir}/{PUBLISHED}/*")
+    latest = markers.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
+    if latest is None:
+        raise FileNotFoundError(f"no published run under {out_dir}")
+    return f"{out_dir}/{RUNS}/{latest['run_id']}"
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
