@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 def current_catalog(catalog: DataFrame) -> DataFrame:
     """One row per product: ``product_id``, ``category_id`` and ``price`` of its latest version.
 
-    ``max_by`` aggregates partially on the map side, so a product with many versions never has its rows
-    gathered in one place."""
-    latest = F.max_by(F.struct("category_id", "price"), "updated_at")
-    return catalog.groupBy("product_id").agg(latest.alias("_v")).select(
-        "product_id", F.col("_v.category_id").alias("category_id"), F.col("_v.price").alias("price")
+    Rows tied on ``(product_id, updated_at)`` are copies, so taking each column from a row with the
+    latest ``updated_at`` separately yields one consistent version. Each ``max_by`` keeps a primitive
+    buffer, so the aggregation stays hash-based and partial on the map side."""
+    return catalog.groupBy("product_id").agg(
+        F.max_by("category_id", "updated_at").alias("category_id"),
+        F.max_by("price", "updated_at").alias("price"),
     )
 
 
