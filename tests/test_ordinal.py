@@ -42,3 +42,24 @@ def test_chunked_forward_sums_equal_window(spark, data, size, chunk):
     w = Window.partitionBy("g").orderBy("rn").rowsBetween(0, size - 1)
     expected = sorted(tuple(r) for r in numbered.select("g", "rn", F.sum("x").over(w)).collect())
     assert got == expected
+
+
+def test_click_numbering_with_a_product_holding_a_third_of_the_rows(spark):
+    import datetime as dt
+
+    from eventtally.operators.clicks import ID_RANGE, click_row_numbers
+
+    # Made-up log: product 7 holds a third of 45,000 rows over 20 days and several impression-id ranges,
+    # with repeated impressions and rows without a date.
+    rows = []
+    for i in range(45_000):
+        product = 7 if i % 3 == 0 else 100 + i % 500
+        day = None if i % 997 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=i % 20)
+        impression = (i % 4) * ID_RANGE + i
+        rows.append((impression, product, i % 11 == 0, day))
+    rows += rows[:300]
+    df = spark.createDataFrame(rows, "impression_id long, product_id long, click boolean, date date").repartition(7)
+    got = click_row_numbers(df).select("product_id", "row_num", "impression_id", "date")
+    w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
+    expected = df.select("product_id", F.row_number().over(w).alias("row_num"), "impression_id", "date")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
