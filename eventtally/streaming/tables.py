@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from eventtally.session import work_dir
 from eventtally.sources.paths import exists
 
 
@@ -38,5 +39,6 @@ def upsert_days(batch: DataFrame, table_dir: str, keys: Sequence[str], day: str
 
 def materialize(batch: DataFrame) -> DataFrame | None:
     """Checkpoint a micro-batch result once (to the shared checkpoint folder); None when it is empty."""
+    work_dir(batch.sparkSession)
     staged = batch.checkpoint()
     return None if staged.isEmpty() else staged
