@@ -22,3 +22,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     rest."""
     df = spark.read.parquet(table_path(data_dir, name))
     return df.select(*columns) if columns else df
+
+
+def read_catalog_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Read a table registered in the session catalog by name (for example ``db.click_log``), with the
+    same column pruning as :func:`read_table`; the operators take either."""
+    df = spark.table(name)
+    return df.select(*columns) if columns else df

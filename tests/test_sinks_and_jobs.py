@@ -148,3 +148,16 @@ def test_click_split_keeps_every_row(spark):
     total = spark.read.parquet(table_path(where, "click_log")).count()
     quarantined = jq.click_log_quarantine(spark, where).count()
     assert 0 < quarantined < total
+
+
+def test_catalog_tables_feed_the_same_operators(spark):
+    from eventtally.sources.tables import read_catalog_table
+
+    where = data_dir("sf0.001")
+    spark.read.parquet(table_path(where, "activity_log")).createOrReplaceTempView("activity_log_view")
+    try:
+        by_name = act.minute_action_counts(read_catalog_table(spark, "activity_log_view", ["time", "action"]))
+        by_path = act.minute_action_counts(spark.read.parquet(table_path(where, "activity_log")))
+        assert sorted(by_name.collect()) == sorted(by_path.collect())
+    finally:
+        spark.catalog.dropTempView("activity_log_view")
