@@ -54,7 +54,9 @@ def pair_sum_matches(arrays: DataFrame, target: int = 3, mode: str = UNIQUE) ->
     cond = (F.col("array_id") == F.col("_a")) & (F.col("_want") == F.col("v_j"))
     if mode == UNIQUE:
         cond = cond & (F.col("i") < F.col("j"))
-    return left.join(right, cond).select("array_id", "i", "j", "v_i", "v_j")
+    # Size estimates of exploded arrays come from the compressed array column and can be far too small,
+    # so a static broadcast is ruled out; adaptive execution may still broadcast from measured sizes.
+    return left.join(right.hint("merge"), cond).select("array_id", "i", "j", "v_i", "v_j")
 
 
 def _value_counts(arrays: DataFrame) -> DataFrame:
