@@ -5,10 +5,12 @@ A click row is ``(impression_id, product_id, click, date, logged_at)``. Rows wit
 dropped by every operator here; repeated rows count each time. Within a product, rows are ordered by
 ``date`` ascending with nulls last, then ``impression_id``.
 
-Scale notes. One product may hold a large share of all rows, so nothing here sorts a product's rows in one
-task: numbering splits each product into buckets of one date and one range of ``2**20`` impression ids
-(see :mod:`eventtally.operators.ordinal`), and the checkpoint reports are derived from per-product and
-per-product-day counts, which are partially aggregated on the map side and never need a sort of the log.
+Scale notes. One product may hold a large share of all rows, and one impression may be logged many times,
+so nothing here sorts a product's rows in one task: numbering collapses copies, splits each product into
+buckets of one date and one range of impression ids sized from the data (see
+:mod:`eventtally.operators.ordinal`), and expands copies again afterwards; the checkpoint reports are derived from
+per-product and per-product-day counts, which are partially aggregated on the map side and never need a
+sort of the log.
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.tiers import price_tier
 from eventtally.operators.catalog import current_catalog
-from eventtally.operators.ordinal import forward_frame_sums, with_ordinal
+from eventtally.operators.ordinal import expand_weighted, forward_frame_sums, with_ordinal
 from eventtally.operators.quality import click_quarantine_reason
 
 BLOCK_ROWS = 30
-ID_RANGE = 1 << 20
+# Rows a numbering bucket should hold on average; id ranges are sized from the data to match.
+BUCKET_ROWS = 1 << 24
 
 
 def _known_products(clicks: DataFrame) -> DataFrame:
@@ -34,23 +37,42 @@ def click_order() -> list[Column]:
     return [F.col("date").asc_nulls_last(), F.col("impression_id").asc()]
 
 
-def _click_buckets() -> list[tuple[str, Column]]:
-    # Order-preserving and never null: the day (nulls last), then ranges of ID_RANGE impression ids
-    # within the day, so no bucket holds more than ID_RANGE distinct impressions. A product has one
-    # bucket per day and id range -- a small table even for a product holding a third of the log.
+def id_range_width(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> int:
+    """Width of the impression-id ranges that split a product-day into numbering buckets: the id span
+    times ``bucket_rows`` over the row count, so ranges hold about ``bucket_rows`` rows however densely
+    or sparsely ids are assigned. Runs one small aggregation."""
+    low, high, rows = clicks.agg(F.min("impression_id"), F.max("impression_id"), F.count(F.lit(1))).first()
+    if not rows or low is None:
+        return 1
+    return max(1, -(-(high - low + 1) * bucket_rows // rows))
+
+
+def _click_buckets(width: int) -> list[tuple[str, Column]]:
+    # Order-preserving and never null: the day (nulls last), then ranges of impression ids within it.
     return [
         ("_date_missing", F.col("date").isNull()),
         ("_date", F.coalesce(F.col("date"), F.lit("1970-01-01").cast("date"))),
-        ("_id_range", F.coalesce(F.floor(F.col("impression_id") / ID_RANGE).cast("bigint"), F.lit(-1).cast("bigint"))),
+        ("_id_range", F.coalesce(F.floor(F.col("impression_id") / width).cast("bigint"), F.lit(-1).cast("bigint"))),
     ]
 
 
-def click_row_numbers(clicks: DataFrame) -> DataFrame:
+def click_row_numbers(clicks: DataFrame, id_range: int | None = None) -> DataFrame:
     """Every click row with a product, numbered 1..n within its product in date order (nulls last), then
-    by impression id: ``product_id, row_num, impression_id, date, click``."""
+    by impression id: ``product_id, row_num, impression_id, date, click``.
+
+    Copies of an impression are collapsed first (counted map-side), the distinct impressions are numbered
+    with their copy counts as weights, and the copies are expanded again. Numbering buckets are a
+    product-day and a range of ``id_range`` impression ids (sized from the data when not given), so
+    neither a product holding much of the log nor an impression logged very many times is sorted in one
+    task; copies are re-expanded by a streaming generator."""
     rows = _known_products(clicks).select("product_id", "impression_id", "date", "click")
-    numbered = with_ordinal(rows, click_order(), _click_buckets(), partition_by=["product_id"])
-    return numbered.select("product_id", "row_num", "impression_id", "date", "click")
+    width = id_range or id_range_width(rows)
+    distinct = rows.groupBy("product_id", "impression_id", "date", "click").agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = with_ordinal(
+        distinct, click_order(), _click_buckets(width), partition_by=["product_id"], name="_first", weight="_copies"
+    )
+    expanded = expand_weighted(numbered, "_first", "_copies", "row_num")
+    return expanded.select("product_id", "row_num", "impression_id", "date", "click")
 
 
 def product_click_totals(clicks: DataFrame) -> DataFrame:

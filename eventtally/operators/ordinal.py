@@ -25,6 +25,7 @@ def with_ordinal(
     buckets: Sequence[tuple[str, Column]],
     partition_by: Sequence[str] = (),
     name: str = "row_num",
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, ... in ``order_by`` order within each ``partition_by`` group.
 
@@ -32,15 +33,19 @@ def with_ordinal(
     prefix of ``order_by``: every row of an earlier bucket sorts before every row of a later one. The result
     equals ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``.
 
+    With ``weight`` (a positive count column) each row stands for that many consecutive positions and
+    ``name`` is the first of them -- the numbering of the rows the weights were counted from.
+
     Work per task is bounded by the bucket size for the rows and by the number of buckets of one
     ``partition_by`` group for the offsets: the running sum over bucket counts is the only step that sees
     all buckets of a group, and it sees one small row per bucket.
     """
+    units = F.col(weight) if weight else F.lit(1)
     bucket_names = [b for b, _ in buckets]
     keyed = df.select("*", *[expr.alias(b) for b, expr in buckets])
     keys = list(partition_by) + bucket_names
 
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias(_COUNT))
+    counts = keyed.groupBy(*keys).agg(F.sum(units).cast("bigint").alias(_COUNT))
     earlier = Window.partitionBy(*partition_by).orderBy(*bucket_names).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -50,13 +55,27 @@ def with_ordinal(
     # of a shuffled hash join, and the numbering window then reuses the join's partitioning. Bucket keys
     # must be non-nullable expressions so that Catalyst infers no not-null filters from the join.
     within = Window.partitionBy(*keys).orderBy(*order_by)
+    if weight:
+        before = F.coalesce(F.sum(units).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        position = F.col(_OFFSET) + before + 1
+    else:
+        position = F.col(_OFFSET) + F.row_number().over(within)
     return (
         keyed.join(offsets.hint("shuffle_hash"), on=keys, how="inner")
-        .withColumn(name, F.col(_OFFSET) + F.row_number().over(within))
+        .withColumn(name, position.cast("bigint"))
         .drop(*bucket_names, _OFFSET)
     )
 
 
+def expand_weighted(df: DataFrame, first: str, weight: str, name: str) -> DataFrame:
+    """Turn each row standing for ``weight`` consecutive positions starting at ``first`` into that many
+    rows numbered ``name``. The expansion is a streaming generator in the task that holds the row: it
+    sorts and buffers nothing, so even a very heavy row only costs writing its output."""
+    keep = [c for c in df.columns if c not in (first, weight)]
+    start, count = F.col(first), F.col(weight)
+    return df.select(*keep, F.explode(F.sequence(start, start + count - 1)).alias(name))
+
+
 def forward_frame_sums(
     df: DataFrame,
     ordinal: str,

@@ -47,7 +47,9 @@ def test_chunked_forward_sums_equal_window(spark, data, size, chunk):
 def test_click_numbering_with_a_product_holding_a_third_of_the_rows(spark):
     import datetime as dt
 
-    from eventtally.operators.clicks import ID_RANGE, click_row_numbers
+    from eventtally.operators.clicks import click_row_numbers
+
+    id_range = 1 << 12
 
     # Made-up log: product 7 holds a third of 45,000 rows over 20 days and several impression-id ranges,
     # with repeated impressions and rows without a date.
@@ -55,11 +57,35 @@ def test_click_numbering_with_a_product_holding_a_third_of_the_rows(spark):
     for i in range(45_000):
         product = 7 if i % 3 == 0 else 100 + i % 500
         day = None if i % 997 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=i % 20)
-        impression = (i % 4) * ID_RANGE + i
+        impression = (i % 4) * id_range + i
         rows.append((impression, product, i % 11 == 0, day))
     rows += rows[:300]
     df = spark.createDataFrame(rows, "impression_id long, product_id long, click boolean, date date").repartition(7)
-    got = click_row_numbers(df).select("product_id", "row_num", "impression_id", "date")
+    got = click_row_numbers(df, id_range=id_range).select("product_id", "row_num", "impression_id", "date")
     w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
     expected = df.select("product_id", F.row_number().over(w).alias("row_num"), "impression_id", "date")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_weighted_rows_expand_to_consecutive_positions(spark):
+    from eventtally.operators.ordinal import expand_weighted
+
+    df = spark.createDataFrame([(1, "a", 1, 1), (1, "b", 2, 250), (2, "c", 1, 5)], "g long, k string, first long, n long")
+    got = sorted(tuple(r) for r in expand_weighted(df, "first", "n", "pos").collect())
+    expected = sorted([(1, "a", 1)] + [(1, "b", p) for p in range(2, 252)] + [(2, "c", p) for p in range(1, 6)])
+    assert got == expected
+
+
+def test_an_impression_logged_thousands_of_times(spark):
+    import datetime as dt
+
+    from eventtally.operators.clicks import click_row_numbers
+
+    # Made-up log: impression 5 of product 1 was loaded 3,000 times among 40 other impressions.
+    day = dt.date(2024, 1, 1)
+    rows = [(i, 1, i % 2 == 0, day) for i in range(40)] + [(5, 1, False, day)] * 3_000
+    df = spark.createDataFrame(rows, "impression_id long, product_id long, click boolean, date date").repartition(5)
+    numbered = click_row_numbers(df).collect()
+    assert sorted(r["row_num"] for r in numbered) == list(range(1, 3_041))
+    fives = sorted(r["row_num"] for r in numbered if r["impression_id"] == 5)
+    assert fives == list(range(6, 3_007))
