@@ -89,9 +89,11 @@ def forward_frame_sums(
 
     ``ordinal`` must be a dense 1-based row number within ``partition_by`` (see :func:`with_ordinal`).
     Rows are cut into chunks of ``chunk_rows`` consecutive ordinals; the first ``size - 1`` rows of each
-    chunk are copied into the previous chunk so every frame is complete inside one chunk, and the frame is
-    evaluated per ``(partition, chunk)``. No task ever sorts more than ``chunk_rows + size - 1`` rows.
-    Output: ``partition_by``, ``ordinal``, the ``carry`` columns unchanged and one column per value.
+    chunk are copied into the previous chunk so every frame is complete inside one chunk. Within a chunk
+    the frame sum is a difference of running sums -- the running sum ``size - 1`` rows ahead (or the
+    chunk total near the end) minus the running sum before the row -- so each row costs a constant
+    amount of work instead of a pass over its frame. No task ever sorts more than ``chunk_rows + size - 1``
+    rows. Output: ``partition_by``, ``ordinal``, the ``carry`` columns unchanged and one column per value.
     """
     if chunk_rows < size - 1:
         raise ValueError("chunk_rows must be at least size - 1")
@@ -109,15 +111,34 @@ def forward_frame_sums(
         .withColumn("_chunk", F.col("_chunk") - 1)
         .withColumn("_copy", F.lit(True))
     )
-    frame = Window.partitionBy(*partition_by, "_chunk").orderBy(ordinal).rowsBetween(0, size - 1)
+    chunk = Window.partitionBy(*partition_by, "_chunk")
+    ordered = chunk.orderBy(ordinal)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    staged = base.unionByName(copies).select(
+        *partition_by,
+        ordinal,
+        *carry,
+        "_chunk",
+        "_copy",
+        *[F.col(name) for name, _ in values],
+        *[F.sum(name).over(running).alias(f"_run_{name}") for name, _ in values],
+        *[F.sum(name).over(chunk).alias(f"_total_{name}") for name, _ in values],
+    )
     return (
-        base.unionByName(copies)
-        .select(
+        staged.select(
             *partition_by,
             ordinal,
             *carry,
             "_copy",
-            *[F.sum(name).over(frame).alias(name) for name, _ in values],
+            *[
+                (
+                    F.coalesce(F.lead(f"_run_{name}", size - 1).over(ordered), F.col(f"_total_{name}"))
+                    - F.col(f"_run_{name}")
+                    + F.col(name)
+                ).alias(name)
+                for name, _ in values
+            ],
         )
         .where(~F.col("_copy"))
         .drop("_copy")
