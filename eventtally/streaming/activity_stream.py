@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventtally.functions.timeparse import day_of_minute, minute_key_text, minute_number, parse_event_time, period_start
 from eventtally.operators import activity as act
 from eventtally.sources.activity_export import ACTIVITY_SCHEMA
+from eventtally.sources.paths import child_dirs, committed
 from eventtally.streaming.tables import materialize, upsert_days
 
 
@@ -72,8 +73,10 @@ def start_activity_counts(
             return
         upsert_days(staged, table_dir, [act.KEY])
         if peak_dir:
+            # Each batch writes its own folder (rewritten identically if the batch is replayed), so a
+            # reader of the latest complete folder never sees a half-written peak.
             stored = batch.sparkSession.read.parquet(table_dir)
-            act.peak_rows(stored).coalesce(1).write.mode("overwrite").parquet(peak_dir)
+            act.peak_rows(stored).coalesce(1).write.mode("overwrite").parquet(f"{peak_dir}/batch={batch_id:012d}")
 
     writer = (
         streaming_counts(records, period_minutes, lateness)
@@ -105,3 +108,11 @@ def start_activity_quarantine(
 
 def read_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(act.KEY, act.OPENS, act.CLOSES)
+
+
+def read_latest_peak(spark: SparkSession, peak_dir: str) -> DataFrame:
+    """The peak periods published by the latest complete micro-batch."""
+    batches = [name for name in child_dirs(spark, peak_dir) if committed(spark, f"{peak_dir}/{name}")]
+    if not batches:
+        raise FileNotFoundError(f"no published peak under {peak_dir}")
+    return spark.read.parquet(f"{peak_dir}/{max(batches)}").select(act.KEY, act.OPENS)

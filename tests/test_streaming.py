@@ -57,7 +57,7 @@ def test_period_totals_and_peak(spark):
     acs.start_activity_counts(records, table, ckpt, 10, peak, available_now=True).awaitTermination()
     buckets = act.time_bucket_totals(rows)
     assert sorted(acs.read_counts_table(spark, table).collect()) == sorted(buckets.collect())
-    assert sorted(spark.read.parquet(peak).collect()) == sorted(act.peak_rows(buckets).collect())
+    assert sorted(acs.read_latest_peak(spark, peak).collect()) == sorted(act.peak_rows(buckets).collect())
 
 
 def test_daily_clicks_and_dedup_survive_a_restart(spark):
