@@ -15,7 +15,7 @@ def _events(spark, rows):
 
 @pytest.fixture(scope="module")
 def golden(spark):
-    """Opens and closes on 2016-07-26 shaped to give known first output rows."""
+    """Opens and closes on 2016-07-26, made up for the test and shaped to give known first output rows."""
     per_minute = [(0, 26, 30)] + [(m, 14, 18) for m in range(1, 9)] + [(9, 18, 20), (10, 3, 1)]
     rows = []
     for minute, opens, closes in per_minute:
@@ -47,8 +47,8 @@ def test_golden_peak_is_one_row(golden):
 
 @pytest.fixture(scope="module")
 def edge(spark):
-    """Edge cases on 2024-03-01: midnight, shared minutes, case folding, 12-hour collisions, untrimmed and
-    foreign actions, null and invalid times."""
+    """Made-up edge cases on 2024-03-01: midnight, shared minutes, case folding, 12-hour collisions,
+    untrimmed and foreign actions, null and invalid times."""
     day = "2024-03-01 "
     return _events(
         spark,

@@ -19,6 +19,7 @@ def _days(start: dt.date, n: int):
 
 @pytest.fixture(scope="module")
 def clicks(spark):
+    # Made up for the test: two products, one row per product per day.
     rows = [(1, True, d) for d in _days(dt.date(2018, 11, 1), 61)]
     rows += [(2, True, d) for d in _days(dt.date(2018, 11, 1), 28)]
     rows += [(2, False, d) for d in _days(dt.date(2018, 11, 29), 2)]
@@ -27,6 +28,7 @@ def clicks(spark):
 
 @pytest.fixture(scope="module")
 def catalog(spark):
+    # Made-up catalog rows for the two products.
     return spark.createDataFrame([(1, 10, 4.99), (2, 20, 15.0)], CATALOG)
 
 

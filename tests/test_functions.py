@@ -16,6 +16,7 @@ from eventtally.functions.timeparse import (
     period_start,
 )
 
+# Time texts made up for the test, valid and invalid.
 VALID = {
     "2024-03-05 10:15:00": dt.datetime(2024, 3, 5, 10, 15),
     "2024-03-05T10:15:00": dt.datetime(2024, 3, 5, 10, 15),

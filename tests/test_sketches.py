@@ -102,7 +102,7 @@ def test_heavy_hitters_with_pruning_and_a_hot_product(spark):
 
     from eventtally.operators.sketches import approx_top_products, heavy_hitter_counts
 
-    # One product holds a third of the rows, a few hold 2-5% each, and a long tail shares the rest.
+    # Made up for the test: one product holds a third of the rows, a few hold 2-5% each, and a long tail shares the rest.
     keys = [1] * 30_000 + [2] * 5_000 + [3] * 3_000 + [4] * 2_000
     keys += [1_000 + (i * 7919) % 6_000 for i in range(50_000)]
     df = spark.createDataFrame([(k,) for k in keys], "product_id long").repartition(13)
@@ -120,7 +120,7 @@ def test_heavy_hitters_with_pruning_and_a_hot_product(spark):
 def test_sampled_ctr_on_built_rows(spark):
     from eventtally.operators.sketches import sampled_ctr_estimate
 
-    # Product 1: 20% clicks over 40,000 rows; product 2 below the size threshold; null products ignored.
+    # Made up for the test. Product 1: 20% clicks over 40,000 rows; product 2 below the size threshold; null products ignored.
     rows = [(1, i % 5 == 0) for i in range(40_000)] + [(2, True)] * 500 + [(None, True)] * 100 + [(1, None)] * 10
     df = spark.createDataFrame(rows, "product_id long, click boolean")
     got = sampled_ctr_estimate(df, fraction=0.1, min_rows=10_000, seed=3).collect()
