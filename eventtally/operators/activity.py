@@ -324,3 +324,29 @@ def landing_file_report(
         F.min(received_at).alias("first_received"),
         F.max(received_at).alias("last_received"),
     )
+
+
+def heavy_users(activity: DataFrame, share: float = 0.05, time: str = "time", user: str = "user_id") -> DataFrame:
+    """Users who send at least ``share`` of all validly timed rows that name a user: ``user_id, rows``.
+
+    Per-user counts are partially aggregated; the total is a scalar subquery over them, so no value goes
+    through the Spark driver. At most ``1 / share`` users can qualify, which bounds the result."""
+    valid = activity.where(F.col(user).isNotNull()).select(user, parse_event_time(time).alias("_ts"))
+    per_user = drop_null_group(
+        valid.groupBy(user).agg(F.count("_ts").alias("rows"), F.count(F.lit(1)).alias("_all")), user, "_all"
+    ).where(F.col("rows") > 0)
+    total = per_user.agg(F.sum("rows")).scalar()
+    return per_user.where(F.col("rows") >= F.lit(share) * total).select(user, "rows")
+
+
+def minute_counts_without_heavy_users(
+    activity: DataFrame, share: float = 0.05, time: str = "time", action: str = "action", user: str = "user_id"
+) -> DataFrame:
+    """Minute counts (as :func:`minute_action_counts`) leaving out the rows of users who send at least
+    ``share`` of all validly timed rows -- automated clients whose load would hide people's activity.
+
+    The excluded users number at most ``1 / share``, so they are broadcast to an anti-join that keeps
+    the log's scan and aggregation fully distributed; rows without a user are kept."""
+    excluded = F.broadcast(heavy_users(activity, share, time, user).select(user))
+    kept = activity.join(excluded, on=user, how="left_anti")
+    return minute_action_counts(kept, 24, time, action)

@@ -133,3 +133,8 @@ def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: rows, distinct events, invalid times, late rows, receipt span."""
     return act.landing_file_report(_activity(spark, data_dir, "event_id", "time", "received_at", "source_file"))
+
+
+def minute_counts_without_automated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute counts without the rows of users sending at least 5% of all validly timed rows."""
+    return act.minute_counts_without_heavy_users(_activity(spark, data_dir, "time", "action", "user_id"))
