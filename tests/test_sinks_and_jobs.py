@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventtally.operators import activity as act
 from eventtally.plans import activity_jobs as jobs
@@ -161,3 +162,16 @@ def test_catalog_tables_feed_the_same_operators(spark):
         assert sorted(by_name.collect()) == sorted(by_path.collect())
     finally:
         spark.catalog.dropTempView("activity_log_view")
+
+
+def test_backfill_clears_a_day_that_lost_all_rows(spark):
+    where = data_dir("sf0.01")
+    activity = spark.read.parquet(table_path(where, "activity_log")).select("time", "action")
+    table = tempfile.mkdtemp(prefix="by-day-") + "/minutes"
+    jobs.store_minutes_by_day(activity, table)
+    # Rerun the 11th with input that no longer holds any row of that day.
+    without_day = activity.where(~F.col("time").startswith("2024-03-11"))
+    jobs.backfill_minute_days(without_day, table, dt.date(2024, 3, 11), dt.date(2024, 3, 11))
+    stored = sorted(jobs.read_minutes_by_day(spark, table).collect())
+    assert stored == sorted(act.minute_action_counts(without_day).collect())
+    assert not any(r["timestamp"].startswith("20240311") for r in stored)
