@@ -115,12 +115,44 @@ def pair_sum_count(arrays: DataFrame, target: int = 3, mode: str = UNIQUE) -> Da
 
 def pair_sum_count_by_target(arrays: DataFrame, targets: Sequence[int] = range(-10, 11)) -> DataFrame:
     """Unique-pair counts per array for every target in ``targets`` (a contiguous range): ``array_id,
-    target, pairs``, with a row for every array and target."""
+    target, pairs``, with a row for every array and target.
+
+    For a value ``v`` the partners of all targets lie in ``[lo - v, hi - v]``, which touches at most two
+    aligned blocks of values as wide as the range. Value counts are joined on ``(array_id, block)``, so a
+    join key holds a bounded number of values on each side, and only pairs whose sum falls in the range
+    come out -- sparse arrays never pay for targets without partners."""
     ts = list(targets)
     lo, hi = min(ts), max(ts)
     if ts != list(range(lo, hi + 1)):
         raise ValueError("targets must be a contiguous range of integers")
+    width = 1 << (hi - lo).bit_length()
+    freq = _value_counts(arrays).select("array_id", "v", F.col("_all").alias("f"))
+
+    def block(c):
+        return F.floor(c / width)
+
+    v = F.col("v")
+    left = freq.select(
+        "array_id", "v", "f",
+        F.explode(F.array_distinct(F.array(block(F.lit(lo) - v), block(F.lit(hi) - v)))).alias("_block"),
+    )
+    right = freq.select(F.col("array_id").alias("_a"), F.col("v").alias("w"), F.col("f").alias("g"), block(v).alias("_wb"))
+    total = F.col("v") + F.col("w")
+    matched = left.join(
+        right.hint("merge"),
+        (F.col("array_id") == F.col("_a"))
+        & (F.col("_block") == F.col("_wb"))
+        & (F.col("v") < F.col("w"))
+        & total.between(lo, hi),
+    ).select("array_id", total.alias("target"), (F.col("f") * F.col("g")).alias("pairs"))
+    doubled = freq.where((v * 2).between(lo, hi) & (F.col("f") > 1)).select(
+        "array_id", (v * 2).alias("target"), (F.col("f") * (F.col("f") - 1) / 2).cast("bigint").alias("pairs")
+    )
     span = F.sequence(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"))
-    freq = _value_counts(arrays).select("array_id", "v", "_all", "_inner", F.explode(span).alias("target"))
-    counts = _pair_counts(freq, F.col("target"))
-    return _with_zero_rows(arrays, counts, span, UNIQUE)
+    zeros = arrays.select("array_id", F.explode(span).alias("target"), F.lit(0).cast("bigint").alias("pairs"))
+    return (
+        matched.unionByName(doubled)
+        .unionByName(zeros)
+        .groupBy("array_id", "target")
+        .agg(F.sum("pairs").cast("bigint").alias("pairs"))
+    )

@@ -40,9 +40,12 @@ def test_pair_search_is_an_equi_join_on_values(spark, where):
     assert ("SortMergeJoin" in text or "HashJoin" in text) and "_want" in text
 
 
-def test_pair_counts_never_list_pairs(spark, where):
+def test_pair_counts_never_list_position_pairs(spark, where):
     assert "Join" not in plan(pq.pair_sum_count(spark, where))
-    assert "Join" not in plan(pq.pair_sum_count_by_target(spark, where))
+    by_target = plan(pq.pair_sum_count_by_target(spark, where))
+    joins = [line for line in by_target.splitlines() if "Join" in line]
+    assert joins and all("_block" in line and "pos" not in line for line in joins)
+    assert "CartesianProduct" not in by_target and "NestedLoopJoin" not in by_target
 
 
 @pytest.mark.parametrize("query", [cq.ctr_blocks, cq.click_row_numbers, cq.forward_thirty_row_counts, cq.ctr_checkpoint_report])
