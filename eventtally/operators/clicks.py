@@ -199,8 +199,13 @@ def number_top_rows(df: DataFrame, order: list[Column], k: int, name: str = "row
 
 def top_ctr_blocks(clicks: DataFrame, catalog: DataFrame, k: int = 3, size: int = BLOCK_ROWS) -> DataFrame:
     """The ``k`` highest true-rate blocks after attaching every catalog row of the product:
-    ``row_num, product_id, block, click_through_rate, category_id``."""
-    joined = ctr_blocks(clicks, size).join(catalog.select("product_id", "category_id"), "product_id")
+    ``row_num, product_id, block, click_through_rate, category_id``.
+
+    A product's best joined rows come from its own ``k`` best blocks, so only those are kept before the
+    catalog join; the rank filter becomes a per-task group limit ahead of its shuffle."""
+    best = Window.partitionBy("product_id").orderBy(F.col("click_through_rate").desc(), F.col("block").asc())
+    candidates = ctr_blocks(clicks, size).withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
+    joined = candidates.drop("_rank").join(catalog.select("product_id", "category_id"), "product_id")
     order = [
         F.col("click_through_rate").desc(),
         F.col("product_id").asc(),
