@@ -98,24 +98,24 @@ def forward_frame_sums(
     if chunk_rows < size - 1:
         raise ValueError("chunk_rows must be at least size - 1")
     rn = F.col(ordinal)
-    base = df.select(
+    home = F.floor((rn - 1) / chunk_rows).cast("bigint")
+    # A row belongs to its own chunk; the first size - 1 rows of a chunk also go to the previous one.
+    # One explode instead of a union keeps the input a single branch, so it is computed once.
+    starts_chunk = ((rn - 1) % chunk_rows < size - 1) & (home > 0)
+    targets = F.when(starts_chunk, F.array(home, home - 1)).otherwise(F.array(home))
+    placed = df.select(
         *partition_by,
         ordinal,
         *carry,
         *[expr.alias(name) for name, expr in values],
-        F.floor((rn - 1) / chunk_rows).cast("bigint").alias("_chunk"),
-        F.lit(False).alias("_copy"),
-    )
-    copies = (
-        base.where(((rn - 1) % chunk_rows < size - 1) & (F.col("_chunk") > 0))
-        .withColumn("_chunk", F.col("_chunk") - 1)
-        .withColumn("_copy", F.lit(True))
-    )
+        home.alias("_home"),
+        F.explode(targets).alias("_chunk"),
+    ).withColumn("_copy", F.col("_chunk") != F.col("_home"))
     chunk = Window.partitionBy(*partition_by, "_chunk")
     ordered = chunk.orderBy(ordinal)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    staged = base.unionByName(copies).select(
+    staged = placed.select(
         *partition_by,
         ordinal,
         *carry,
