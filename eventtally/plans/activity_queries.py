@@ -86,26 +86,32 @@ def forward_ten_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: opens, closes, active minutes and the busiest minute."""
     return act.daily_activity_summary(_activity(spark, data_dir, "time", "action"))
 
 
 def peak_minutes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the minutes tied for that day's most opens."""
     return act.peak_minutes_per_day(_activity(spark, data_dir, "time", "action"))
 
 
 def hourly_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opens and closes per hour of day, with active days and the average per active day."""
     return act.hourly_activity_profile(_activity(spark, data_dir, "time", "action"))
 
 
 def late_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event day: valid rows, rows received more than an hour late, largest delay."""
     return act.late_activity_report(_activity(spark, data_dir, "time", "received_at"))
 
 
 def action_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per raw action spelling and whether the open/close filter keeps it."""
     return act.action_type_counts(_activity(spark, data_dir, "action"))
 
 
 def activity_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity rows with a null or invalid time, with the reason."""
     return quality.activity_quarantine(_activity(spark, data_dir, "event_id", "time", "action", "source_file"))
 
 
@@ -115,6 +121,7 @@ def approx_minute_open_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_active_users_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct users per clock-aligned ten-minute period."""
     return sketches.approx_active_users_per_bucket(_activity(spark, data_dir, "time", "user_id"))
 
 
