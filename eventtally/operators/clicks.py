@@ -44,7 +44,8 @@ def id_range_width(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> int:
     low, high, rows = clicks.agg(F.min("impression_id"), F.max("impression_id"), F.count(F.lit(1))).first()
     if not rows or low is None:
         return 1
-    return max(1, -(-(high - low + 1) * bucket_rows // rows))
+    # Wider than any id span is the same as one range; the cap keeps the width a valid BIGINT.
+    return max(1, min(1 << 62, -(-(high - low + 1) * bucket_rows // rows)))
 
 
 def _click_buckets(width: int) -> list[tuple[str, Column]]:

@@ -89,3 +89,20 @@ def test_an_impression_logged_thousands_of_times(spark):
     assert sorted(r["row_num"] for r in numbered) == list(range(1, 3_041))
     fives = sorted(r["row_num"] for r in numbered if r["impression_id"] == 5)
     assert fives == list(range(6, 3_007))
+
+
+def test_random_64_bit_ids_number_correctly(spark):
+    import datetime as dt
+    import random
+
+    from eventtally.operators.clicks import click_row_numbers, id_range_width
+
+    # Made-up log with impression ids spread over the whole 64-bit range.
+    rng = random.Random(11)
+    rows = [(rng.randrange(-(2**63), 2**63 - 1), 1 + i % 3, i % 2 == 0, dt.date(2024, 1, 1 + i % 5)) for i in range(300)]
+    df = spark.createDataFrame(rows, "impression_id long, product_id long, click boolean, date date")
+    assert 1 <= id_range_width(df) <= 1 << 62
+    got = click_row_numbers(df).select("product_id", "row_num", "impression_id")
+    w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
+    expected = df.select("product_id", F.row_number().over(w).alias("row_num"), "impression_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
