@@ -102,10 +102,12 @@ def approx_top_products(clicks: DataFrame, share: float = 0.01, capacity: int |
     capacity = capacity or math.ceil(10 / share)
     if capacity + 1 < 2 / share:
         raise ValueError(f"capacity {capacity} cannot separate a share of {share}; use at least {math.ceil(2 / share)}")
-    counts = heavy_hitter_counts(clicks, capacity).cache()
-    total = counts.where(F.col("product_id").isNull()).agg(F.sum("count")).first()[0] or 0
-    threshold = max(share * total - total / (capacity + 1), 1)
-    return counts.where(F.col("product_id").isNotNull() & (F.col("count") >= F.lit(threshold))).select(
+    counts = heavy_hitter_counts(clicks, capacity)
+    # The row total is a scalar subquery over the same summaries, so the query stays lazy and the
+    # summaries are computed once (Spark reuses their shuffle).
+    total = counts.where(F.col("product_id").isNull()).agg(F.sum("count")).scalar()
+    threshold = F.greatest(F.lit(share) * total - total / F.lit(capacity + 1), F.lit(1.0))
+    return counts.where(F.col("product_id").isNotNull() & (F.col("count") >= threshold)).select(
         "product_id", F.col("count").alias("impressions")
     )
 
