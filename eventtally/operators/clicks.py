@@ -37,18 +37,19 @@ def click_order() -> list[Column]:
     return [F.col("date").asc_nulls_last(), F.col("impression_id").asc()]
 
 
-def id_range_width(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> int:
+def id_range_width(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Column:
     """Width of the impression-id ranges that split a product-day into numbering buckets: the id span
     times ``bucket_rows`` over the row count, so ranges hold about ``bucket_rows`` rows however densely
-    or sparsely ids are assigned. Runs one small aggregation."""
-    low, high, rows = clicks.agg(F.min("impression_id"), F.max("impression_id"), F.count(F.lit(1))).first()
-    if not rows or low is None:
-        return 1
-    # Wider than any id span is the same as one range; the cap keeps the width a valid BIGINT.
-    return max(1, min(1 << 62, -(-(high - low + 1) * bucket_rows // rows)))
+    or sparsely ids are assigned. A scalar subquery, computed once when the query runs; computed in
+    double precision and capped, so a span over all 64-bit ids neither overflows nor leaves the BIGINT
+    range."""
+    span = F.max("impression_id").cast("double") - F.min("impression_id").cast("double") + 1
+    width = F.ceil(span * bucket_rows / F.count(F.lit(1)))
+    capped = F.greatest(F.lit(1), F.least(width, F.lit(1 << 62))).cast("bigint")
+    return F.coalesce(clicks.agg(capped).scalar(), F.lit(1).cast("bigint"))
 
 
-def _click_buckets(width: int) -> list[tuple[str, Column]]:
+def _click_buckets(width: Column | int) -> list[tuple[str, Column]]:
     # Order-preserving and never null: the day (nulls last), then ranges of impression ids within it.
     return [
         ("_date_missing", F.col("date").isNull()),
@@ -67,7 +68,7 @@ def click_row_numbers(clicks: DataFrame, id_range: int | None = None) -> DataFra
     neither a product holding much of the log nor an impression logged very many times is sorted in one
     task; copies are re-expanded by a streaming generator."""
     rows = _known_products(clicks).select("product_id", "impression_id", "date", "click")
-    width = id_range or id_range_width(rows)
+    width = F.lit(id_range) if id_range else id_range_width(rows)
     distinct = rows.groupBy("product_id", "impression_id", "date", "click").agg(F.count(F.lit(1)).alias("_copies"))
     numbered = with_ordinal(
         distinct, click_order(), _click_buckets(width), partition_by=["product_id"], name="_first", weight="_copies"

@@ -101,7 +101,8 @@ def test_random_64_bit_ids_number_correctly(spark):
     rng = random.Random(11)
     rows = [(rng.randrange(-(2**63), 2**63 - 1), 1 + i % 3, i % 2 == 0, dt.date(2024, 1, 1 + i % 5)) for i in range(300)]
     df = spark.createDataFrame(rows, "impression_id long, product_id long, click boolean, date date")
-    assert 1 <= id_range_width(df) <= 1 << 62
+    width = spark.range(1).select(id_range_width(df).alias("w")).first()["w"]
+    assert 1 <= width <= 1 << 62
     got = click_row_numbers(df).select("product_id", "row_num", "impression_id")
     w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
     expected = df.select("product_id", F.row_number().over(w).alias("row_num"), "impression_id")

@@ -50,7 +50,11 @@ def test_pair_counts_never_list_position_pairs(spark, where):
 
 @pytest.mark.parametrize("query", [cq.ctr_blocks, cq.click_row_numbers, cq.forward_thirty_row_counts, cq.ctr_checkpoint_report])
 def test_click_numbering_never_funnels_rows_into_one_task(spark, where, query):
-    assert "SinglePartition" not in plan(query(spark, where))
+    # The only single-partition exchanges allowed gather one partial aggregate row per task (the id span).
+    lines = [line.strip(" +-:") for line in plan(query(spark, where)).splitlines()]
+    for i, line in enumerate(lines):
+        if line.startswith("Exchange SinglePartition"):
+            assert lines[i + 1].startswith("HashAggregate(keys=[], functions=[partial_")
 
 
 def test_top_blocks_number_only_the_merged_top_rows(spark, where):
