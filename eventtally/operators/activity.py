@@ -350,3 +350,17 @@ def minute_counts_without_heavy_users(
     excluded = F.broadcast(heavy_users(activity, share, time, user).select(user))
     kept = activity.join(excluded, on=user, how="left_anti")
     return minute_action_counts(kept, 24, time, action)
+
+
+def user_minute_counts(activity: DataFrame, time: str = "time", action: str = "action", user: str = "user_id") -> DataFrame:
+    """Opens and closes per user and minute (24-hour key) for rows that name a user: ``user_id,
+    timestamp, actions_count_open, actions_count_close``. Grouping on the user and the minute number is
+    partial on the map side, so a user sending a large share of all rows adds no skew."""
+    kind = action_kind(action)
+    rows = activity.where(kind.isin(OPEN, CLOSE) & F.col(user).isNotNull()).select(
+        user, minute_number(parse_event_time(time)).alias("_minute"), (kind == OPEN).alias("_is_open")
+    )
+    grouped = rows.groupBy(user, "_minute").agg(
+        F.count_if("_is_open").alias(OPENS), F.count_if(~F.col("_is_open")).alias(CLOSES), F.count(F.lit(1)).alias("_rows")
+    )
+    return drop_null_group(grouped, "_minute", "_rows").select(user, minute_key_text("_minute").alias(KEY), OPENS, CLOSES)

@@ -145,3 +145,8 @@ def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def minute_counts_without_automated_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute counts without the rows of users sending at least 5% of all validly timed rows."""
     return act.minute_counts_without_heavy_users(_activity(spark, data_dir, "time", "action", "user_id"))
+
+
+def user_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opens and closes per user and minute."""
+    return act.user_minute_counts(_activity(spark, data_dir, "time", "action", "user_id"))
