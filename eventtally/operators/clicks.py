@@ -67,14 +67,19 @@ def click_row_numbers(clicks: DataFrame, id_range: int | None = None) -> DataFra
     product-day and a range of ``id_range`` impression ids (sized from the data when not given), so
     neither a product holding much of the log nor an impression logged very many times is sorted in one
     task; copies are re-expanded by a streaming generator."""
+    expanded = expand_weighted(numbered_impressions(clicks, id_range), "_first", "_copies", "row_num")
+    return expanded.select("product_id", "row_num", "impression_id", "date", "click")
+
+
+def numbered_impressions(clicks: DataFrame, id_range: int | None = None) -> DataFrame:
+    """Distinct click rows with a product, with ``_copies`` (how often each was logged) and ``_first``
+    (the row number of its first copy in click order); the copies hold ``_first .. _first + _copies - 1``."""
     rows = _known_products(clicks).select("product_id", "impression_id", "date", "click")
     width = F.lit(id_range) if id_range else id_range_width(rows)
     distinct = rows.groupBy("product_id", "impression_id", "date", "click").agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = with_ordinal(
+    return with_ordinal(
         distinct, click_order(), _click_buckets(width), partition_by=["product_id"], name="_first", weight="_copies"
     )
-    expanded = expand_weighted(numbered, "_first", "_copies", "row_num")
-    return expanded.select("product_id", "row_num", "impression_id", "date", "click")
 
 
 def product_click_totals(clicks: DataFrame) -> DataFrame:
@@ -96,14 +101,28 @@ def ctr_blocks(clicks: DataFrame, size: int = BLOCK_ROWS) -> DataFrame:
     """True click-through rate per product over blocks of ``size`` impressions in click order.
 
     Block ``b`` holds rows ``size*b + 1 .. size*(b+1)``; the last block may be shorter. ``date`` is the
-    latest non-null date in the block; a null click is an impression but not a click."""
-    numbered = click_row_numbers(clicks)
+    latest non-null date in the block; a null click is an impression but not a click. Each numbered
+    impression adds the number of its copies that fall in a block to that block, so copies are never
+    expanded row by row."""
+    numbered = numbered_impressions(clicks)
+    first, copies = F.col("_first"), F.col("_copies")
+    spans = numbered.select(
+        "product_id",
+        "date",
+        "click",
+        "_first",
+        "_copies",
+        F.explode(F.sequence(F.floor((first - 1) / size), F.floor((first + copies - 2) / size))).alias("block"),
+    )
+    low = F.greatest(first, F.col("block") * size + 1)
+    high = F.least(first + copies - 1, (F.col("block") + 1) * size)
+    inside = high - low + 1
     return (
-        numbered.groupBy("product_id", F.floor((F.col("row_num") - 1) / size).cast("bigint").alias("block"))
+        spans.groupBy("product_id", F.col("block").cast("bigint").alias("block"))
         .agg(
             F.max("date").alias("date"),
-            F.count(F.lit(1)).alias("impressions"),
-            F.count_if(F.col("click")).alias("clicks"),
+            F.sum(inside).cast("bigint").alias("impressions"),
+            F.sum(F.when(F.col("click"), inside).otherwise(F.lit(0))).cast("bigint").alias("clicks"),
         )
         .withColumn("click_through_rate", _rate("clicks", "impressions"))
     )

@@ -93,3 +93,19 @@ def test_null_dates_sort_last_within_a_product(spark):
     assert numbered[99] == 60
     blocks = {r["block"]: r["date"] for r in clk.ctr_blocks(df).collect()}
     assert blocks[1] == dt.date(2024, 2, 9)
+
+
+def test_blocks_with_an_impression_spanning_several_blocks(spark):
+    # Made-up log: impression 5 of product 1 was loaded 100 times, so its copies fill several blocks.
+    day = dt.date(2024, 1, 1)
+    rows = [(i, 1, i % 3 == 0, day + dt.timedelta(days=i // 10)) for i in range(40)]
+    rows += [(5, 1, True, day)] * 99 + [(7, 1, None, day)] * 3
+    df = spark.createDataFrame(rows, CLICKS)
+    ordered = sorted(rows, key=lambda r: (r[3], r[0]))
+    expected = {}
+    for n, (_, _, click, date) in enumerate(ordered):
+        block = n // 30
+        d, imp, clk_ = expected.get(block, (None, 0, 0))
+        expected[block] = (max(d, date) if d else date, imp + 1, clk_ + (1 if click else 0))
+    got = {r["block"]: (r["date"], r["impressions"], r["clicks"]) for r in clk.ctr_blocks(df).collect()}
+    assert got == expected
