@@ -4,8 +4,9 @@
 partitioned by a hot key sorts that key's rows in a single task. Both break at scale. The operators here
 split the order into coarse, order-preserving *buckets* whose size has a known bound (a day of minutes,
 a product-day, a range of ids), number rows inside each bucket, and add the number of rows in all earlier
-buckets. Bucket sizes are counted with a partial aggregation, so the only data funnelled through one task
-is the small table of bucket counts.
+buckets. Bucket sizes are counted with a partial aggregation, so the only data one task sees whole is
+the small table of bucket counts of one group (a product's days and id ranges; the days of a minute table).
+Rows that stand for several identical rows carry a weight and are expanded after numbering.
 """
 
 from __future__ import annotations
