@@ -175,3 +175,13 @@ def test_backfill_clears_a_day_that_lost_all_rows(spark):
     stored = sorted(jobs.read_minutes_by_day(spark, table).collect())
     assert stored == sorted(act.minute_action_counts(without_day).collect())
     assert not any(r["timestamp"].startswith("20240311") for r in stored)
+
+
+def test_parquet_export_missing_a_column_is_refused(spark, tmp_path):
+    where = data_dir("sf0.001")
+    partial = str(tmp_path / "activity_log.parquet")
+    spark.read.parquet(table_path(where, "activity_log")).drop("source_file").write.parquet(partial)
+    with pytest.raises(ValueError):
+        read_activity_export(spark, partial)
+    text = read_activity_export(spark, table_path(where, "activity_log"))
+    assert dict(text.dtypes) == {c: "string" for c in text.columns}
