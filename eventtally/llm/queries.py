@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import fingerprints, mixing, neighbours, packing, sharding, token_files
+from eventtally.llm import fingerprints, minhash, mixing, neighbours, packing, repeats, sharding, token_files, vector_links
 from eventtally.llm.tables import word_count
 from eventtally.session import fresh_path
 
@@ -80,3 +80,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     small = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     packed = packing.pack(small, 4096, ("doc_id", "start"), rows=docs.count())
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least 85% of their three-word shingles."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"), words=3, percent=85)
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings of one label whose cosine is at least 0.93."""
+    return vector_links.linked_vectors(_table(spark, folder, "embeddings"), cosine=0.93)
+
+
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document when every string of 400 bytes that occurs again is cut."""
+    span_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return repeats.cut_repeats(_table(spark, folder, "documents"), length=400).select(
+        "doc_id", (F.octet_length("kept") + span_bytes).cast("long").alias("n_bytes"), span_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
