@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import fingerprints, minhash, mixing, neighbours, packing, repeats, sharding, token_files, vector_links
+from eventtally.llm import fingerprints, language_model, minhash, mixing, neighbours, packing, repeats, sharding, token_files, vector_links
 from eventtally.llm.tables import word_count
 from eventtally.session import fresh_path
 
@@ -99,3 +99,16 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + span_bytes).cast("long").alias("n_bytes"), span_bytes.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def _draw(parts: int):
+    """A fixed number from 0 to ``parts - 1`` for each document, to hold documents out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a word model learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    return language_model.score_texts(docs, train=_draw(5) != 1).withColumn("held_out", _draw(5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
