@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import fingerprints, language_model, minhash, mixing, neighbours, packing, repeats, sharding, token_files, vector_links
+from eventtally.llm import fingerprints, language_model, minhash, mixing, neighbours, packing, repeats, sharding, token_files, toxicity, vector_links
 from eventtally.llm.tables import word_count
 from eventtally.session import fresh_path
 
@@ -112,3 +112,12 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score_texts(docs, train=_draw(5) != 1).withColumn("held_out", _draw(5) == 1).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity, learning from the labels of two thirds of them."""
+    docs, learn = _table(spark, folder, "documents").select("doc_id", "text"), _draw(3) != 1
+    model = toxicity.fit_labelled(docs.where(learn), _table(spark, folder, "labels").where(learn))
+    return toxicity.score_toxicity(docs, model, name="score").select(
+        "doc_id", (~learn).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )

@@ -147,12 +147,21 @@ def _contents(requests: DataFrame, docs: DataFrame, length: int, key: str, text:
     return texts.join(asked, "id").select("text", "asked").mapInArrow(cut, "part long, run long, lead long, windows long, content binary")
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _whole_characters(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """Only those characters of which all bytes are inside."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    first = first if len(first) and first[0] == 0 else np.insert(first, 0, 0)
+    return np.repeat(np.logical_and.reduceat(inside, first), np.diff(np.append(first, len(data))))
+
+
+def cut_repeats(
+    docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text", whole_characters: bool = False
+) -> DataFrame:
     """Cut every byte that a repeated string of ``length`` bytes covers, wherever else that string starts.
 
     One row per document: ``doc_id``, ``kept`` (the remaining bytes) and ``removed`` (the cut spans of bytes, as
     ``start`` and ``end``). Strings may overlap, but do not cross documents; all occurrences are cut, judged on
-    the whole input. A null text is empty. Rows without a key are not compared and stay whole. Ids must be
+    the whole input. With ``whole_characters``, characters that are cut in part stay. A null text is empty. Rows without a key are not compared and stay whole. Ids must be
     unique: rows that repeat an id are taken for one text. Other columns are ignored.
     """
     runs = stored(window_runs(docs, length, key, text), "window-runs")
@@ -184,6 +193,7 @@ def cut_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: s
                         np.add.at(covers, found.field("start").to_numpy(), 1)
                         np.add.at(covers, found.field("end").to_numpy(), -1)
                         inside = np.cumsum(covers)[:-1] > 0
+                        inside = _whole_characters(whole, inside) if whole_characters else inside
                         edges = np.flatnonzero(np.diff(np.pad(inside, 1).astype(np.int8)))
                         cut = [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()]
                         whole = whole[~inside]
