@@ -93,14 +93,15 @@ class Kernel:
         return np.square(np.concatenate(parts or [np.empty((0, self.shape[0]), np.float32)]) * self.scale)
 
 
-def _separate(features: np.ndarray, positive: np.ndarray, smooth: float = 1e-2) -> np.ndarray:
+def _separate(features: np.ndarray, positive: np.ndarray, smooth: float = 1e-3) -> np.ndarray:
     """Weights, with the constant last, of a linear support vector machine with squared hinge loss.
 
     Both kinds weigh the same. Newton's method: rows inside the margin form a least-squares problem, solved until
     the same rows stay inside."""
     x, sign = np.column_stack([features, np.ones(len(features))]), np.where(positive, 1.0, -1.0)
     cost = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
-    ridge, weights, inside = smooth * np.eye(x.shape[1]) / x.shape[1], np.zeros(x.shape[1]), None
+    ridge, weights, inside = smooth * np.eye(x.shape[1]), np.zeros(x.shape[1]), None
+    ridge[-1, -1] *= 1e-3
     for _ in range(50):
         now = sign * (x @ weights) < 1
         if inside is not None and (now == inside).all():
