@@ -5,10 +5,11 @@ universal hash minima. Sets that agree on all minima of a band meet in a bucket.
 groups of copies cheap and loses no link:
 
 1. Sets that are equal stand for each other, so only one of them goes on.
-2. In every bucket the smallest id is the pivot. Each document is checked against its likeliest pivot, which
-   already joins nearly all copies of a text.
-3. Where a bucket still holds several components, documents outside its main component are compared with all
-   members of other components. The stored minima rule out unlikely pairs; the rest are checked in full.
+2. In every bucket the smallest id is the pivot. Each document is checked against its pivots, at most one a band,
+   which already joins nearly all copies of a text.
+3. Where a bucket still holds several components, documents outside its main component are compared in full with
+   the members of other components. Large buckets are cut into parts, and only links between components leave
+   a task.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from eventtally.llm.textarrays import chunks, mix, seeded, shingle_sets, utf8
 BANDS, ROWS = 24, 5
 _MINIMA = BANDS * ROWS
 _LONGS = _MINIMA // 8
+#: Documents of a bucket that a task compares with as many others at a time, and shingles it takes at a time.
+_PART_ROWS, _COLUMNS = 512, 4096
 
 
 def _minima(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
@@ -93,16 +96,45 @@ def shingle_table(docs: DataFrame, words: int, key: str, text: str) -> DataFrame
     return docs.select(F.col(key).cast("long"), text).mapInArrow(sets, "id long, shingles array<long>")
 
 
+def _similar(left: Column, right: Column, common: Column, percent: int) -> Column:
+    return (100 + percent) * common >= percent * (F.size(left) + F.size(right))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size("left") + F.size("right") - F.col("common")
-    return (
-        pairs.join(left, "a").join(right, "b").select("a", "b", F.size("left"), F.size("right"), "left", "right", common.alias("common"))
-        .where(100 * F.col("common") >= percent * union).select("a", "b")
-    )
+    linked = _similar(F.col("left"), F.col("right"), F.size(F.array_intersect("left", "right")), percent)
+    return pairs.join(left, "a").join(right, "b").where(linked).select("a", "b")
+
+
+def _links_between(percent: int):
+    """For two parts of a bucket: the pairs of components that a link between their documents joins."""
+
+    def join(table: pa.Table) -> pa.Table:
+        component, main, part = (table[n].to_numpy() for n in ("component", "main", "part"))
+        left = np.flatnonzero((component != main) & (part == table["left_part"][0].as_py()))
+        right = np.flatnonzero(part == table["right_part"][0].as_py())
+        sets = table["shingles"].combine_chunks()
+        sets = pa.concat_arrays(sets.chunks) if isinstance(sets, pa.ChunkedArray) else sets
+        size = sets.value_lengths().to_numpy().astype(np.int64)
+        _, column, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        # Only shingles that several documents hold can be common; each takes a column of ones and zeros.
+        shared = np.cumsum(times > 1) - 1
+        row, some = np.repeat(np.arange(len(size)), size), times[column] > 1
+        row, column = row[some], shared[column[some]]
+        common = np.zeros((len(left), len(right)), np.float32)
+        for first in range(0, int(column.max(initial=-1)) + 1, _COLUMNS):
+            inside = (column >= first) & (column < first + _COLUMNS)
+            holds = np.zeros((len(size), _COLUMNS), np.float32)
+            holds[row[inside], column[inside] - first] = 1
+            common += holds[left] @ holds[right].T
+        near = (100 + percent) * common.astype(np.int64) >= percent * (size[left][:, None] + size[right])
+        a, b = np.nonzero(near & (component[left][:, None] != component[right]))
+        pairs = np.unique(np.stack([component[left[a]], component[right[b]]], axis=1), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return join
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,22 +164,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         .select(F.col("id").alias("a"), F.col("pivot").alias("b"), alike(F.col("sketch"), F.col("other")).alias("alike"))
         .where(F.col("alike") >= least)
     )
-    likeliest = scored.groupBy("a").agg(F.max_by("b", F.struct("alike", -F.col("b"))).alias("b"))
+    nearest = stored(scored.select("a", "b"), "pivots")
 
     involved = crowded.select("id").distinct()
     sets = stored(shingle_table(docs.join(involved, docs[key] == involved["id"], "left_semi"), words, key, text).dropDuplicates(["id"]), "shingle-sets")
-    links = stored(_confirmed(likeliest, sets, percent), "links")
+    links = stored(_confirmed(nearest, sets, percent), "links")
 
     found = connected_components(links)
     placed = crowded.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
     counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     split = counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = stored(placed.join(split.drop("parts"), "bucket").join(sketches, "id"), "mixed-buckets")
-    outside = mixed.where("component <> main").select("bucket", F.col("id").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("left"))
-    inside = mixed.select("bucket", F.col("id").alias("b"), "component", "main", F.col("sketch").alias("right"))
-    other = (F.col("own") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b")))
-    pairs = outside.join(inside, "bucket").where(other & (alike(F.col("left"), F.col("right")) >= least)).select("a", "b").distinct()
-    more = _confirmed(pairs, sets, percent)
+    sizes = counts.groupBy("bucket").agg(F.ceil(F.sum("n") / _PART_ROWS).cast("int").alias("parts"))
+    mixed = placed.join(split.drop("parts"), "bucket").join(sizes, "bucket").join(sets, "id")
+    part, every = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    meetings = F.array_distinct(F.concat(
+        F.when(F.col("component") != F.col("main"), F.transform(every, lambda i: F.struct(F.col("part").alias("left_part"), i.alias("right_part")))).otherwise(F.array()),
+        F.transform(every, lambda i: F.struct(i.alias("left_part"), F.col("part").alias("right_part"))),
+    ))
+    met = mixed.withColumn("part", part).withColumn("at", F.explode(meetings)).select("bucket", "component", "main", "part", "shingles", "at.*")
+    more = stored(met.groupBy("bucket", "left_part", "right_part").applyInArrow(_links_between(percent), "a long, b long"), "links")
 
     components = connected_components(links.union(more))
     groups = distinct.select("set_key", F.col("id").alias("first")).join(
