@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 # Shape of a valid event time: date, space or T, time, optional fraction. Calendar validity is checked by
 # the cast that follows, which rejects dates such as 2024-02-30 and times such as 25:61.
-STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+STRICT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

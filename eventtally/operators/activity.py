@@ -327,16 +327,15 @@ def landing_file_report(
 
 
 def heavy_users(activity: DataFrame, share: float = 0.05, time: str = "time", user: str = "user_id") -> DataFrame:
-    """Users who send at least ``share`` of all validly timed rows that name a user: ``user_id, rows``.
+    """Users who send at least ``share`` of all validly timed rows, with or without a user: ``user_id, rows``.
 
     Per-user counts are partially aggregated; the total is a scalar subquery over them, so no value goes
     through the Spark driver. At most ``1 / share`` users can qualify, which bounds the result."""
-    valid = activity.where(F.col(user).isNotNull()).select(user, parse_event_time(time).alias("_ts"))
-    per_user = drop_null_group(
-        valid.groupBy(user).agg(F.count("_ts").alias("rows"), F.count(F.lit(1)).alias("_all")), user, "_all"
-    ).where(F.col("rows") > 0)
+    timed = activity.select(user, parse_event_time(time).alias("_ts"))
+    per_user = timed.groupBy(user).agg(F.count("_ts").alias("rows"), F.count(F.lit(1)).alias("_all"))
     total = per_user.agg(F.sum("rows")).scalar()
-    return per_user.where(F.col("rows") >= F.lit(share) * total).select(user, "rows")
+    heavy = (F.col("rows") > 0) & (F.col("rows") >= F.lit(share) * total)
+    return drop_null_group(per_user, user, "_all").where(heavy).select(user, "rows")
 
 
 def minute_counts_without_heavy_users(

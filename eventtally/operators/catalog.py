@@ -6,9 +6,11 @@ The catalog holds one row per product *version*; copies of a version (same ``pro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventtally.functions.tiers import price_tier
+
 
 def current_catalog(catalog: DataFrame) -> DataFrame:
     """One row per product: ``product_id``, ``category_id`` and ``price`` of its latest version.
@@ -52,3 +54,18 @@ def products_in_price_range(catalog: DataFrame, lo: float = 5.0, hi: float = 10.
     return catalog.where((price >= F.lit(lo)) & (price < F.lit(hi))).select(
         "product_id", "category_id", "price", "updated_at"
     )
+
+
+def price_changes(catalog: DataFrame) -> DataFrame:
+    """Every product version that follows another one, with the price and tier of both: ``product_id``,
+    ``changed_at``, ``old_price``, ``new_price``, ``old_tier``, ``new_tier``. Copies of a version are one; versions
+    that keep the price are listed too."""
+    versions = catalog.groupBy("product_id", "updated_at").agg(F.first("price").alias("new_price"))
+    before = Window.partitionBy("product_id").orderBy("updated_at")
+    changes = versions.select(
+        "product_id", F.col("updated_at").alias("changed_at"), F.lag("new_price").over(before).alias("old_price"), "new_price",
+        F.row_number().over(before).alias("version"),
+    )
+    return changes.where("version > 1").select(
+        "product_id", "changed_at", "old_price", "new_price", price_tier("old_price").alias("old_tier"), price_tier("new_price").alias("new_tier")
+    )

@@ -369,3 +369,21 @@ def split_click_log(clicks: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantined")).alias("outcome"),
     )
+
+
+def click_streaks(clicks: DataFrame) -> DataFrame:
+    """Per product, its longest run of successive days with a true click: ``product_id``, ``streak_days``,
+    ``first_day``, ``last_day``. Of equally long runs the earliest counts; products without a click have 0 days.
+
+    Rows are reduced to one per product and click day before anything is sorted, so a product's window holds
+    at most as many rows as the log has days."""
+    day = F.when(F.col("click"), F.col("date")).alias("day")
+    days = clicks.where(F.col("product_id").isNotNull()).select("product_id", day).distinct()
+    # Successive days keep the same distance to their row number. The row without a day only shifts it.
+    place = F.row_number().over(Window.partitionBy("product_id").orderBy("day"))
+    runs = days.withColumn("run", F.date_sub("day", place)).groupBy("product_id", "run").agg(
+        F.count("day").alias("streak_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    order = F.struct("streak_days", -F.unix_date("first_day"))
+    best = runs.groupBy("product_id").agg(F.max_by(F.struct("streak_days", "first_day", "last_day"), order).alias("best"))
+    return best.select("product_id", "best.*")

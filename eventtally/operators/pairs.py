@@ -86,7 +86,7 @@ def _pair_counts(freq: DataFrame, target) -> DataFrame:
         part(hi, "_inner").alias("i_hi"),
         part(mid, "_inner").alias("i_mid"),
     )
-    unique = F.col("a_lo") * F.col("a_hi") + F.col("a_mid") * (F.col("a_mid") - 1) / 2
+    unique = F.col("a_lo") * F.col("a_hi") + F.shiftright(F.col("a_mid") * (F.col("a_mid") - 1), 1)
     interior = F.col("a_lo") * F.col("i_hi") + F.col("a_hi") * F.col("i_lo") + F.col("a_mid") * F.col("i_mid")
     return grouped.select(
         "array_id", "target", unique.cast("bigint").alias(UNIQUE), interior.cast("bigint").alias(INTERIOR)
@@ -146,7 +146,7 @@ def pair_sum_count_by_target(arrays: DataFrame, targets: Sequence[int] = range(-
         & total.between(lo, hi),
     ).select("array_id", total.alias("target"), (F.col("f") * F.col("g")).alias("pairs"))
     doubled = freq.where((v * 2).between(lo, hi) & (F.col("f") > 1)).select(
-        "array_id", (v * 2).alias("target"), (F.col("f") * (F.col("f") - 1) / 2).cast("bigint").alias("pairs")
+        "array_id", (v * 2).alias("target"), F.shiftright(F.col("f") * (F.col("f") - 1), 1).alias("pairs")
     )
     span = F.sequence(F.lit(lo).cast("bigint"), F.lit(hi).cast("bigint"))
     zeros = arrays.select("array_id", F.explode(span).alias("target"), F.lit(0).cast("bigint").alias("pairs"))

@@ -103,11 +103,12 @@ def approx_top_products(clicks: DataFrame, share: float = 0.01, capacity: int |
     if capacity + 1 < 2 / share:
         raise ValueError(f"capacity {capacity} cannot separate a share of {share}; use at least {math.ceil(2 / share)}")
     counts = heavy_hitter_counts(clicks, capacity)
-    # The row total is a scalar subquery over the same summaries, so the query stays lazy and the
-    # summaries are computed once (Spark reuses their shuffle).
-    total = counts.where(F.col("product_id").isNull()).agg(F.sum("count")).scalar()
+    # The row total is a scalar subquery over the same summaries. Both conditions on the product name the
+    # count too, which keeps them above the aggregation, so Spark reuses its shuffle and reads the log once.
+    total = counts.agg(F.sum(F.when(F.col("product_id").isNull(), F.col("count")))).scalar()
     threshold = F.greatest(F.lit(share) * total - total / F.lit(capacity + 1), F.lit(1.0))
-    return counts.where(F.col("product_id").isNotNull() & (F.col("count") >= threshold)).select(
+    named = counts.where(F.col("product_id").isNotNull() | (F.col("count") < 0))
+    return named.where(F.col("count") >= threshold).select(
         "product_id", F.col("count").alias("impressions")
     )
 

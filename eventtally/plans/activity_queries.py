@@ -1,16 +1,17 @@
 """Activity queries over a data folder holding ``activity_log.parquet``.
 
 Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame. Queries that number minute rows
-cache the minute table first: it is small (at most 1,440 rows per day) and the numbering reads it twice.
+write the minute table to the work folder first: it is small (at most 1,440 rows per day) and the numbering reads
+it twice. Each call counts anew, so it sees every file of the log.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from eventtally.operators import activity as act
 from eventtally.operators import quality, sketches
+from eventtally.session import fresh_path
 from eventtally.sources.tables import ACTIVITY_LOG, read_table
 
 
@@ -18,9 +19,13 @@ def _activity(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, ACTIVITY_LOG, columns or None)
 
 
-def _minutes(spark: SparkSession, data_dir: str, clock: int = 24, cache: bool = False) -> DataFrame:
+def _minutes(spark: SparkSession, data_dir: str, clock: int = 24, store: bool = False) -> DataFrame:
     minutes = act.minute_action_counts(_activity(spark, data_dir, "time", "action"), clock=clock)
-    return minutes.persist(StorageLevel.MEMORY_AND_DISK) if cache else minutes
+    if not store:
+        return minutes
+    path = fresh_path(spark, "minutes")
+    minutes.write.parquet(path)
+    return spark.read.schema(minutes.schema).parquet(path)
 
 
 def minute_action_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +40,12 @@ def minute_action_counts_12h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_block_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums over runs of ten minute rows (24-hour keys)."""
-    return act.row_block_totals(_minutes(spark, data_dir, cache=True))
+    return act.row_block_totals(_minutes(spark, data_dir, store=True))
 
 
 def row_block_totals_12h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums over runs of ten minute rows keyed on the 12-hour dial."""
-    return act.row_block_totals(_minutes(spark, data_dir, clock=12, cache=True))
+    return act.row_block_totals(_minutes(spark, data_dir, clock=12, store=True))
 
 
 def time_bucket_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,19 +75,19 @@ def max_opens_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def every_tenth_minute_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute rows 1, 11, 21, ... in key order."""
-    return act.every_nth_row(_minutes(spark, data_dir, cache=True))
+    return act.every_nth_row(_minutes(spark, data_dir, store=True))
 
 
 def minute_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     """All minute rows numbered in key order."""
-    return act.minute_ordinal(_minutes(spark, data_dir, cache=True)).select(
+    return act.minute_ordinal(_minutes(spark, data_dir, store=True)).select(
         "row_num", act.KEY, act.OPENS, act.CLOSES
     )
 
 
 def forward_ten_row_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opens and closes over each minute row and the next nine."""
-    return act.forward_row_sums(_minutes(spark, data_dir, cache=True))
+    return act.forward_row_sums(_minutes(spark, data_dir, store=True))
 
 
 def daily_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:

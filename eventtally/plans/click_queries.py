@@ -149,3 +149,13 @@ def ctr_checkpoints_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     from eventtally.plans.spark_sql import ctr_checkpoints_sql as run
 
     return run(spark, _clicks(spark, data_dir, "product_id", "date"))
+
+
+def product_click_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's longest run of successive days with a true click."""
+    return clk.click_streaks(_clicks(spark, data_dir, "product_id", "click", "date"))
+
+
+def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new price and tier of every later product version."""
+    return cat.price_changes(_catalog(spark, data_dir, "product_id", "price", "updated_at"))

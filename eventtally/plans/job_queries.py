@@ -174,8 +174,11 @@ def split_click_log_job(clicks: DataFrame, out_dir: str) -> dict[str, str]:
 
 def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the click log into clean and quarantined rows; returns the quarantine."""
-    paths = split_click_log_job(read_table(spark, data_dir, CLICK_LOG), fresh_path(spark, "click-split"))
-    return spark.read.parquet(paths["quarantined"]).select("impression_id", "product_id", "click", "date", "reason")
+    clicks, out = read_table(spark, data_dir, CLICK_LOG), fresh_path(spark, "click-split")
+    split_click_log_job(clicks, out)
+    # The folder of an outcome that no row has does not exist, so the filter is on the parent.
+    rows = spark.read.schema(clk.split_click_log(clicks).schema).parquet(out)
+    return rows.where("outcome = 'quarantined'").select("impression_id", "product_id", "click", "date", "reason")
 
 
 def pair_sum_report_job(arrays: DataFrame, out_dir: str, target: int = 3) -> dict[str, str]:

@@ -32,6 +32,7 @@ INVALID = [
     "2024-03-05 24:00:00", "2024-03-05 10:15:60", " 2024-03-05 10:15:00", "2024-03-05 10:15:00 ",
     "2024-03-05 10:15:00 +0100", "2024-03-05 10:15:00Z", "2024-03-05 10:15:00.", "２０２４-03-05 10:15:00",
     "2024-3-5 10:15:00", "ERR#" + "x" * 600,
+    "2024-03-05 10:15:00\n", "2024-03-05 10:15:00\r\n",
 ]
 
 

@@ -185,3 +185,21 @@ def test_parquet_export_missing_a_column_is_refused(spark, tmp_path):
         read_activity_export(spark, partial)
     text = read_activity_export(spark, table_path(where, "activity_log"))
     assert dict(text.dtypes) == {c: "string" for c in text.columns}
+
+
+def test_a_clean_click_log_has_an_empty_quarantine(spark, tmp_path):
+    from eventtally.plans.job_queries import click_log_quarantine
+
+    spark.sql("select 1L impression_id, 2L product_id, true click, date'2024-01-01' date, timestamp_ntz'2024-01-01 10:00:00' logged_at").write.parquet(
+        str(tmp_path / "click_log.parquet")
+    )
+    assert click_log_quarantine(spark, str(tmp_path)).count() == 0
+
+
+def test_row_blocks_see_a_file_added_between_two_calls(spark, tmp_path):
+    from eventtally.plans.activity_queries import row_block_totals
+
+    rows = spark.sql("select '2024-03-01 10:00:00' time, 'open' action")
+    for expected in (1, 2):
+        rows.write.mode("append").parquet(str(tmp_path / "activity_log.parquet"))
+        assert row_block_totals(spark, str(tmp_path)).first()["actions_count_open"] == expected
