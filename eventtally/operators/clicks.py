@@ -38,15 +38,19 @@ def click_order() -> list[Column]:
 
 
 def id_range_width(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Column:
-    """Width of the impression-id ranges that split a product-day into numbering buckets: the id span
-    times ``bucket_rows`` over the row count, so ranges hold about ``bucket_rows`` rows however densely
-    or sparsely ids are assigned. A scalar subquery, computed once when the query runs; computed in
-    double precision and capped, so a span over all 64-bit ids neither overflows nor leaves the BIGINT
-    range."""
-    span = F.max("impression_id").cast("double") - F.min("impression_id").cast("double") + 1
-    width = F.ceil(span * bucket_rows / F.count(F.lit(1)))
+    """Width of the impression-id ranges that split a product-day into numbering buckets, so that a range holds
+    about ``bucket_rows`` rows however densely or sparsely ids are assigned.
+
+    The ids are cut at every twentieth of the rows, and the median distance between cuts says how dense they
+    are; so neither a few ids far away from the others nor one that is logged very often changes the width. A
+    scalar subquery, computed once when the query runs; capped, so that it stays in the BIGINT range."""
+    cuts = F.percentile_approx("impression_id", [i / 20 for i in range(21)])
+    sized = clicks.agg(cuts.alias("cuts"), F.count(F.lit(1)).alias("n"))
+    step = lambda i: F.col("cuts")[i + 1].cast("double") - F.col("cuts")[i].cast("double")
+    median = F.sort_array(F.transform(F.sequence(F.lit(0), F.lit(19)), step))[10]
+    width = F.ceil((median + 1) * 20 * bucket_rows / F.col("n"))
     capped = F.greatest(F.lit(1), F.least(width, F.lit(1 << 62))).cast("bigint")
-    return F.coalesce(clicks.agg(capped).scalar(), F.lit(1).cast("bigint"))
+    return F.coalesce(sized.select(capped).scalar(), F.lit(1).cast("bigint"))
 
 
 def _click_buckets(width: Column | int) -> list[tuple[str, Column]]:
@@ -66,7 +70,7 @@ def click_row_numbers(clicks: DataFrame, id_range: int | None = None) -> DataFra
     with their copy counts as weights, and the copies are expanded again. Numbering buckets are a
     product-day and a range of ``id_range`` impression ids (sized from the data when not given), so
     neither a product holding much of the log nor an impression logged very many times is sorted in one
-    task; copies are re-expanded by a streaming generator."""
+    task; copies are expanded in chunks that are spread over tasks."""
     expanded = expand_weighted(numbered_impressions(clicks, id_range), "_first", "_copies", "row_num")
     return expanded.select("product_id", "row_num", "impression_id", "date", "click")
 

@@ -68,13 +68,16 @@ def with_ordinal(
     )
 
 
-def expand_weighted(df: DataFrame, first: str, weight: str, name: str) -> DataFrame:
+def expand_weighted(df: DataFrame, first: str, weight: str, name: str, chunk_rows: int = 1 << 16) -> DataFrame:
     """Turn each row standing for ``weight`` consecutive positions starting at ``first`` into that many
-    rows numbered ``name``. The expansion is a streaming generator in the task that holds the row: it
-    sorts and buffers nothing, so even a very heavy row only costs writing its output."""
+    rows numbered ``name``. Rows are first cut into chunks of at most ``chunk_rows`` positions and the chunks
+    dealt to all tasks, so the copies of a very heavy row are written by many tasks, a chunk at a time."""
     keep = [c for c in df.columns if c not in (first, weight)]
-    start, count = F.col(first), F.col(weight)
-    return df.select(*keep, F.explode(F.sequence(start, start + count - 1)).alias(name))
+    end = F.col(first) + F.col(weight) - 1
+    chunks = df.select(*keep, end.alias("_end"), F.explode(F.sequence(F.col(first), end, F.lit(chunk_rows).cast("bigint"))).alias("_from"))
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last = F.least("_end", F.col("_from") + chunk_rows - 1)
+    return chunks.repartition(tasks, *keep, "_from").select(*keep, F.explode(F.sequence("_from", last)).alias(name))
 
 
 def forward_frame_sums(

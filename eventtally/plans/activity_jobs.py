@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.timeparse import day_of_minute, minute_key_text
 from eventtally.operators import activity as act
+from eventtally.session import fresh_path
 from eventtally.sources.paths import child_dirs, committed
 from eventtally.sources.sinks import write_csv, write_parquet
 
@@ -131,32 +132,30 @@ def backfill_minute_days(activity: DataFrame, table_dir: str, first_day: dt.date
     partitions; other days' files are not touched.
 
     Valid time text starts with its ``YYYY-MM-DD`` date, so a text range on the raw column selects the
-    days exactly and can skip whole row groups in the Parquet scan. Every day of the range also gets one
-    marker row (null ``timestamp``), so a day that no longer has any minute rows is still replaced --
-    with a partition holding only its marker -- instead of keeping stale rows; readers drop markers."""
+    days exactly and can skip whole row groups in the Parquet scan. The few new minute rows are stored first;
+    then the partitions of their days are replaced, and stored days that no longer have rows are emptied."""
     spark = activity.sparkSession
     after_last = last_day + dt.timedelta(days=1)
     picked = activity.where((F.col("time") >= F.lit(first_day.isoformat())) & (F.col("time") < F.lit(after_last.isoformat())))
-    fresh = minutes_by_day(picked).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
-    markers = spark.range(1).select(
-        F.lit(None).cast("string").alias(act.KEY),
-        F.lit(0).cast("bigint").alias(act.OPENS),
-        F.lit(0).cast("bigint").alias(act.CLOSES),
-        F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"),
-    )
+    recount = fresh_path(spark, "recounted-days")
+    minutes_by_day(picked).where(F.col("day").between(F.lit(first_day), F.lit(last_day))).write.parquet(recount)
+    fresh = spark.read.parquet(recount)
     (
-        fresh.unionByName(markers)
-        .repartition("day")
+        fresh.repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
         .parquet(table_dir)
     )
+    counted = {f"day={row[0]}" for row in fresh.select("day").distinct().collect()}
+    for name in child_dirs(spark, table_dir):
+        if f"day={first_day}" <= name <= f"day={last_day}" and name not in counted:
+            fresh.drop("day").limit(0).write.mode("overwrite").parquet(f"{table_dir}/{name}")
 
 
 def read_minutes_by_day(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored per-minute table, without the day markers backfills leave."""
-    return spark.read.parquet(table_dir).where(F.col(act.KEY).isNotNull()).select(act.KEY, act.OPENS, act.CLOSES)
+    """The stored per-minute table."""
+    return spark.read.parquet(table_dir).select(act.KEY, act.OPENS, act.CLOSES)
 
 
 # --- incremental upsert by landing file -------------------------------------------------------------------

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.functions.timeparse import minute_key_text, minute_number, parse_event_time
@@ -124,36 +124,48 @@ def ingest_activity(raw: DataFrame, out_dir: str) -> DataFrame:
         .when(F.col("kind").isNotNull(), F.lit("kept"))
         .otherwise(F.lit("ignored")),
     )
+    counts = Observation()
+    outcomes = ("kept", "quarantined", "ignored")
+    observed = staged.observe(
+        counts, F.count(F.lit(1)).alias("rows_read"), *[F.count_if(F.col("outcome") == o).alias(f"rows_{o}") for o in outcomes]
+    )
     (
-        staged.where(F.col("outcome") != "ignored")
+        observed.where(F.col("outcome") != "ignored")
         .withColumn("reason", F.when(F.col("outcome") == "quarantined", quarantine_reason()))
         .withColumn("minute_key", minute_key_text(minute_number("event_time")))
         .write.mode("overwrite")
         .partitionBy("outcome")
         .parquet(out_dir)
     )
-    return staged.agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("outcome") == "kept").alias("rows_kept"),
-        F.count_if(F.col("outcome") == "quarantined").alias("rows_quarantined"),
-        F.count_if(F.col("outcome") == "ignored").alias("rows_ignored"),
-    )
+    names = ["rows_read", *[f"rows_{o}" for o in outcomes]]
+    return raw.sparkSession.createDataFrame([tuple(counts.get[n] for n in names)], ", ".join(f"{n} bigint" for n in names))
 
 
 def quarantine_reason():
     return F.when(F.col("time").isNull(), F.lit("null_time")).otherwise(F.lit("bad_time"))
 
 
+_INGESTED = (
+    "event_id bigint, user_id bigint, event_time timestamp_ntz, kind string, time string, action string, "
+    "source_file string, reason string, minute_key string, outcome string"
+)
+
+
+def _ingested(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
+    # An outcome that no row has leaves no folder, so the filter is on the parent and the schema is declared.
+    return spark.read.schema(_INGESTED).parquet(out_dir).where(F.col("outcome") == outcome)
+
+
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     """The kept opens and closes of an ingest run."""
-    return spark.read.parquet(f"{out_dir}/outcome=kept").select(
+    return _ingested(spark, out_dir, "kept").select(
         "event_id", "user_id", "event_time", F.col("kind").alias("action"), "minute_key"
     )
 
 
 def read_ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined rows of an ingest run: ``event_id, time, action, source_file, reason``."""
-    return spark.read.parquet(f"{out_dir}/outcome=quarantined").select(
+    return _ingested(spark, out_dir, "quarantined").select(
         "event_id", "time", "action", "source_file", "reason"
     )
 

@@ -29,12 +29,14 @@ def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV export with the all-text schema.
 
     The header must name exactly the declared columns (``enforceSchema=false``), and a malformed record
-    fails the read (``FAILFAST``) instead of silently becoming nulls. White space inside values is kept."""
+    fails the read (``FAILFAST``) instead of silently becoming nulls. White space inside values is kept, line
+    breaks in quoted values too; so a file is read by one task, and large exports should come in many files."""
     return (
         spark.read.schema(ACTIVITY_TEXT_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
+        .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

@@ -1,11 +1,10 @@
 """Streaming activity jobs: per-minute and per-period open/close counts and the peak period, kept
 current as activity records land.
 
-The source is a folder of landing files (Parquet, the typed activity record). Counts are held in Spark's
-state store keyed by minute or period; each micro-batch publishes the keys it changed into a
-day-partitioned table (see :mod:`eventtally.streaming.tables`). Rows arriving days late still update their
-own minute. Records whose time does not parse go to a quarantine folder through a second query on the
-same source with Spark's exactly-once file sink.
+The source is a folder of landing files (Parquet, the typed activity record). Each micro-batch stores the
+counts of its own rows, and readers add them up (see :mod:`eventtally.streaming.tables`), so rows arriving
+days late still count in their own minute. Records whose time does not parse go to a quarantine folder
+through a second query on the same source with Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
@@ -14,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventtally.functions.timeparse import day_of_minute, minute_key_text, minute_number, parse_event_time, period_start
+from eventtally.functions.timeparse import parse_event_time
 from eventtally.operators import activity as act
 from eventtally.sources.activity_export import ACTIVITY_SCHEMA
-from eventtally.sources.paths import child_dirs, committed
-from eventtally.streaming.tables import materialize, upsert_days
+from eventtally.streaming.tables import compact, read_batches, write_batch
+
+_COUNTS = f"{act.KEY} string, {act.OPENS} bigint, {act.CLOSES} bigint"
 
 
 def read_activity_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,61 +29,16 @@ def read_activity_landing(spark: SparkSession, landing_dir: str, max_files_per_t
     return reader.parquet(landing_dir)
 
 
-def streaming_counts(records: DataFrame, period_minutes: int = 1, lateness: str | None = None) -> DataFrame:
-    """Running open and close counts per clock-aligned period (1 = per minute) of a record stream:
-    ``minute`` (period start, minutes since 1970-01-01 on the wall clock), opens, closes.
-
-    The state store keeps one small row per period. With ``lateness`` (for example ``"7 days"``) a
-    watermark on the period start lets Spark drop the state of periods that can no longer change; rows
-    later than that are then ignored. Without it every period stays updatable, however late its rows."""
-    kind = act.action_kind()
-    minute = minute_number(parse_event_time("time"))
-    start = minute if period_minutes == 1 else period_start(minute, period_minutes)
-    rows = records.where(kind.isin(act.OPEN, act.CLOSE)).select(
-        F.timestamp_micros(start * 60_000_000).alias("_start"), (kind == act.OPEN).alias("_is_open")
-    ).where(F.col("_start").isNotNull())
-    if lateness:
-        rows = rows.withWatermark("_start", lateness)
-    return rows.groupBy("_start").agg(
-        F.count_if("_is_open").alias(act.OPENS), F.count_if(~F.col("_is_open")).alias(act.CLOSES)
-    ).select(F.floor(F.unix_micros("_start") / 60_000_000).alias("minute"), act.OPENS, act.CLOSES)
-
-
-def _published(batch: DataFrame) -> DataFrame:
-    return batch.select(
-        minute_key_text("minute").alias(act.KEY), act.OPENS, act.CLOSES, day_of_minute("minute").alias("day")
-    )
-
-
 def start_activity_counts(
-    records: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    period_minutes: int = 1,
-    peak_dir: str | None = None,
-    available_now: bool = False,
-    lateness: str | None = None,
+    records: DataFrame, table_dir: str, checkpoint_dir: str, period_minutes: int = 1, available_now: bool = False
 ) -> StreamingQuery:
-    """Start the counting query. After every micro-batch the changed periods are upserted into
-    ``table_dir``; with ``peak_dir`` the periods tied for the most opens are republished there too."""
+    """Start the counting query: every micro-batch adds its open and close counts per clock-aligned period
+    (1 = per minute) to the table."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        staged = materialize(_published(batch))
-        if staged is None:
-            return
-        upsert_days(staged, table_dir, [act.KEY])
-        if peak_dir:
-            # Each batch writes its own folder (rewritten identically if the batch is replayed), so a
-            # reader of the latest complete folder never sees a half-written peak.
-            stored = batch.sparkSession.read.parquet(table_dir)
-            act.peak_rows(stored).coalesce(1).write.mode("overwrite").parquet(f"{peak_dir}/batch={batch_id:012d}")
-
-    writer = (
-        streaming_counts(records, period_minutes, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
+        write_batch(act.time_bucket_totals(batch, period_minutes), table_dir, batch_id)
+
+    writer = records.select("time", "action").writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -106,13 +61,20 @@ def start_activity_quarantine(
     return writer.start()
 
 
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(act.KEY).agg(*[F.sum(c).cast("bigint").alias(c) for c in (act.OPENS, act.CLOSES)])
+
+
 def read_counts_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(act.KEY, act.OPENS, act.CLOSES)
+    """Opens and closes per period, over all complete micro-batches."""
+    return _added_up(read_batches(spark, table_dir, _COUNTS))
+
+
+def read_peak(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The periods tied for the most opens so far."""
+    return act.peak_rows(read_counts_table(spark, table_dir))
 
 
-def read_latest_peak(spark: SparkSession, peak_dir: str) -> DataFrame:
-    """The peak periods published by the latest complete micro-batch."""
-    batches = [name for name in child_dirs(spark, peak_dir) if committed(spark, f"{peak_dir}/{name}")]
-    if not batches:
-        raise FileNotFoundError(f"no published peak under {peak_dir}")
-    return spark.read.parquet(f"{peak_dir}/{max(batches)}").select(act.KEY, act.OPENS)
+def compact_counts(spark: SparkSession, table_dir: str) -> None:
+    """Store the sums of all batches so far, so that readers have fewer files to add up."""
+    compact(spark, table_dir, _COUNTS, _added_up)

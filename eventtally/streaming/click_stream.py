@@ -1,11 +1,9 @@
 """Streaming click jobs: per-product daily impressions and clicks, and removal of impressions logged
 twice.
 
-Click rows stream in ``logged_at`` order. Daily counts live in the state store keyed by product and day;
-a watermark on the day (as a timestamp) lets Spark drop the state of days that can no longer receive rows,
-while rows logged up to ``lateness`` after their day still update it. Deduplication keeps each impression
-id in the state store until the watermark on ``logged_at`` passes it; copies carry the same ``logged_at``,
-so every copy meets the state of its first occurrence, across restarts.
+Each micro-batch stores what it adds (see :mod:`eventtally.streaming.tables`). Daily counts are added up by
+readers. Deduplication compares a batch with the stored rows of the same days of logging: copies carry the same
+``logged_at``, so every copy meets its first occurrence there, after a restart too and however late it lands.
 """
 
 from __future__ import annotations
@@ -15,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampNTZType
 
-from eventtally.streaming.tables import materialize, upsert_days
+from eventtally.operators.clicks import product_daily_clicks
+from eventtally.streaming.tables import compact, read_batches, write_batch
 
 # Typed click record as the log delivers it.
 CLICK_SCHEMA = StructType(
@@ -28,6 +27,9 @@ CLICK_SCHEMA = StructType(
     ]
 )
 
+_DAILY = "product_id bigint, date date, impressions bigint, clicks bigint, unknown_clicks bigint"
+_LOGGED = "impression_id bigint, product_id bigint, click boolean, date date, logged_at timestamp_ntz, logged_day string"
+
 
 def read_click_landing(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(CLICK_SCHEMA).option("recursiveFileLookup", "true")
@@ -36,61 +38,61 @@ def read_click_landing(spark: SparkSession, landing_dir: str, max_files_per_trig
     return reader.parquet(landing_dir)
 
 
-def streaming_daily_clicks(clicks: DataFrame, lateness: str = "11 days") -> DataFrame:
-    """Running impressions, true clicks and null clicks per product and day of a click stream."""
-    rows = clicks.where(F.col("product_id").isNotNull() & F.col("date").isNotNull()).withColumn(
-        "_day_start", F.col("date").cast("timestamp")
-    )
-    return (
-        rows.withWatermark("_day_start", lateness)
-        .groupBy("product_id", "_day_start")
-        .agg(
-            F.count(F.lit(1)).alias("impressions"),
-            F.count_if(F.col("click")).alias("clicks"),
-            F.count_if(F.col("click").isNull()).alias("unknown_clicks"),
-        )
-        .select("product_id", F.to_date("_day_start").alias("date"), "impressions", "clicks", "unknown_clicks")
-    )
-
-
 def start_daily_clicks(
-    clicks: DataFrame, table_dir: str, checkpoint_dir: str, lateness: str = "11 days", available_now: bool = False
+    clicks: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Start the daily click counts; each micro-batch upserts the changed (product, day) rows into the
-    day-partitioned table at ``table_dir``."""
+    """Start the daily click counts: every micro-batch adds its impressions, true clicks and null clicks per
+    product and day to the table."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        staged = materialize(batch.withColumn("day", F.col("date")))
-        if staged is None:
-            return
-        upsert_days(staged, table_dir, ["product_id", "date"])
-
-    writer = (
-        streaming_daily_clicks(clicks, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
+        write_batch(product_daily_clicks(batch), table_dir, batch_id)
+
+    writer = clicks.select("product_id", "date", "click").writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def _daily_sums(counts: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "unknown_clicks")]
+    return counts.groupBy("product_id", "date").agg(*sums)
+
+
+def read_daily_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Impressions, true clicks and null clicks per product and day, over all complete micro-batches."""
+    return _daily_sums(read_batches(spark, table_dir, _DAILY))
+
+
+def compact_daily_clicks(spark: SparkSession, table_dir: str) -> None:
+    """Store the sums of all batches so far, so that readers have fewer files to add up."""
+    compact(spark, table_dir, _DAILY, _daily_sums)
+
+
 def start_click_dedup(
-    clicks: DataFrame, out_dir: str, checkpoint_dir: str, delay: str = "1 day", available_now: bool = False
+    clicks: DataFrame, table_dir: str, checkpoint_dir: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Pass each impression on once, appending to Parquet at ``out_dir`` with the exactly-once file sink."""
-    unique = (
-        clicks.withColumn("_logged", F.col("logged_at").cast("timestamp"))
-        .withWatermark("_logged", delay)
-        .dropDuplicates(["impression_id", "_logged"])
-        .drop("_logged")
-    )
-    writer = unique.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).option("path", out_dir)
+    """Pass each impression on once, into a table partitioned by the day of logging."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.to_date("logged_at").cast("string"), F.lit("unknown"))
+        rows = batch.dropDuplicates(["impression_id"]).withColumn("logged_day", day).persist()
+        days = [row[0] for row in rows.select("logged_day").distinct().collect()]
+        stored = read_batches(batch.sparkSession, table_dir, _LOGGED).where(F.col("logged_day").isin(days))
+        fresh = rows.join(stored.select("impression_id"), "impression_id", "left_anti")
+        write_batch(fresh, table_dir, batch_id, ("logged_day",))
+        rows.unpersist()
+
+    writer = clicks.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_daily_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select("product_id", "date", "impressions", "clicks", "unknown_clicks")
+def read_unique_clicks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every impression that the deduplication passed on."""
+    return read_batches(spark, table_dir, _LOGGED).drop("logged_day")
+
+
+def compact_unique_clicks(spark: SparkSession, table_dir: str) -> None:
+    """Store the impressions of all batches so far together, so that a day has fewer files."""
+    compact(spark, table_dir, _LOGGED, lambda rows: rows.repartition("logged_day", F.pmod(F.hash("impression_id"), F.lit(16))), ("logged_day",))

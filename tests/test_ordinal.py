@@ -107,3 +107,21 @@ def test_random_64_bit_ids_number_correctly(spark):
     w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
     expected = df.select("product_id", F.row_number().over(w).alias("row_num"), "impression_id")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_one_far_id_leaves_the_ranges_narrow(spark):
+    from eventtally.operators.clicks import id_range_width
+
+    ids = spark.range(10_000).withColumnRenamed("id", "impression_id")
+    far = spark.range(1).select(F.lit(1 << 60).alias("impression_id"))
+    width = spark.range(1).select(id_range_width(ids.union(far), bucket_rows=100).alias("w")).first()["w"]
+    assert 90 <= width <= 120
+
+
+def test_copies_of_one_row_are_written_by_several_tasks(spark):
+    from eventtally.operators.ordinal import expand_weighted
+
+    df = spark.createDataFrame([(7, 1, 1000)], "k int, first bigint, n bigint")
+    out = expand_weighted(df, "first", "n", "pos", chunk_rows=10).withColumn("task", F.spark_partition_id())
+    assert out.agg(F.count("*"), F.count_distinct("pos"), F.min("pos"), F.max("pos")).first()[:] == (1000, 1000, 1, 1000)
+    assert out.select("task").distinct().count() > 1

@@ -54,7 +54,7 @@ def test_click_numbering_never_funnels_rows_into_one_task(spark, where, query):
     lines = [line.strip(" +-:") for line in plan(query(spark, where)).splitlines()]
     for i, line in enumerate(lines):
         if line.startswith("Exchange SinglePartition"):
-            assert lines[i + 1].startswith("HashAggregate(keys=[], functions=[partial_")
+            assert lines[i + 1].removeprefix("Object").startswith("HashAggregate(keys=[], functions=[partial_")
 
 
 def test_top_blocks_number_only_the_merged_top_rows(spark, where):

@@ -144,6 +144,23 @@ def test_ingest_report_adds_up(spark):
     assert jq.read_ingest_quarantine(spark, out).count() == report["rows_quarantined"]
 
 
+@pytest.mark.parametrize("times", [["2024-03-01 10:00:00"], ["yesterday", None], []])
+def test_ingest_of_only_good_only_bad_or_no_rows(spark, tmp_path, times):
+    rows = [(str(i), t, "open", None, None, "a.csv") for i, t in enumerate(times)]
+    raw = spark.createDataFrame(rows, "event_id string, time string, action string, user_id string, received_at string, source_file string")
+    out, good = str(tmp_path / "rows"), sum(t == "2024-03-01 10:00:00" for t in times)
+    assert tuple(jq.ingest_activity(raw, out).first()) == (len(times), good, len(times) - good, 0)
+    assert jq.read_ingested(spark, out).count() == good
+    assert jq.read_ingest_quarantine(spark, out).count() == len(times) - good
+
+
+def test_line_breaks_in_quoted_csv_values_stay(spark, tmp_path):
+    rows = [("1", "2024-03-01 10:00:00", "open\nclose", "1", "x", "a.csv"), ("2", "2024-03-01 10:00:00", "a\r\nb", "1", "x", "a.csv")]
+    written = spark.createDataFrame(rows, "event_id string, time string, action string, user_id string, received_at string, source_file string")
+    write_csv(written, str(tmp_path / "export"))
+    assert sorted(map(tuple, read_activity_csv(spark, str(tmp_path / "export")).collect())) == rows
+
+
 def test_click_split_keeps_every_row(spark):
     where = data_dir("odd")
     total = spark.read.parquet(table_path(where, "click_log")).count()
@@ -175,6 +192,7 @@ def test_backfill_clears_a_day_that_lost_all_rows(spark):
     stored = sorted(jobs.read_minutes_by_day(spark, table).collect())
     assert stored == sorted(act.minute_action_counts(without_day).collect())
     assert not any(r["timestamp"].startswith("20240311") for r in stored)
+    assert sorted(spark.read.parquet(table).drop("day").collect()) == stored
 
 
 def test_parquet_export_missing_a_column_is_refused(spark, tmp_path):
