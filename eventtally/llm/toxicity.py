@@ -5,8 +5,9 @@ for every letter that it spans. So an insult with letters inserted, left out or
 one. Every word is compared with a few landmark words (the Nyström method), and a linear support vector machine
 weighs the results. A text is as toxic as its worst words.
 
-Labels say which texts are toxic, not which words. Training starts with the words whose letter groups are most
-typical of toxic texts, and then lets the machine choose again.
+Labels say which texts are toxic, not which words. Training starts with the words whose beginnings are most
+typical of toxic texts, and then lets the machine choose again. Innocent words that begin like an insult are
+landmarks too, so that an insult made of a plain word and an ending is told from the plain word.
 """
 
 from __future__ import annotations
@@ -25,13 +26,18 @@ from eventtally.llm.tables import unit_draw
 from eventtally.llm.textarrays import chunks, shingle_sets, span_hashes, utf8, word_spans
 
 DECAY = 0.6
-LANDMARKS = 32
+#: Landmarks among likely insults, and among innocent words that begin like them.
+LANDMARKS, INNOCENT_LANDMARKS = 32, 12
 #: Longest landmark in bytes.
-_LANDMARK = 8
+_LANDMARK = 12
 #: Most words that landmarks are chosen from.
 _CANDIDATES = 1000
-#: Words are suspects from this log-likelihood ratio on: the best of 100,000 letter groups seldom has it by chance.
+#: Words are suspects from this log-likelihood ratio on: the best of 100,000 beginnings seldom has it by chance.
 _SUSPECT = 12.0
+#: Clean texts that may hold a suspect, for each toxic one that does.
+_CLEAN_SHARE = 0.1
+#: Fewest letters, in bytes, of a beginning that is not a whole word.
+_BEGINNING = 4
 #: Labelled texts of each kind that training uses at most, by the order of a hash of their id.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 800, 1200
 #: Distinct words whose values a Python worker remembers, at 12 bytes each.
@@ -168,24 +174,24 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _typical(texts: list[list[bytes]], toxic: np.ndarray) -> dict[bytes, float]:
-    """For the words of toxic texts, the best log-likelihood ratio of their groups of three to five letters: how
-    much better their counts are explained if toxic texts hold the group more often than clean ones."""
+    """For the words of toxic texts, the best log-likelihood ratio of their beginnings, up to the whole word: how
+    much better their counts are explained if toxic texts hold the beginning more often than clean ones."""
 
-    def groups(word: bytes) -> set[bytes]:
-        marked = bytes([_FIRST]) + word + bytes([_LAST])
-        return {marked[i : i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)}
+    def beginnings(word: bytes) -> list[bytes]:
+        marked = word + bytes([_LAST])
+        return [marked[:n] for n in range(min(_BEGINNING, len(marked)), len(marked) + 1)]
 
     counts = {kind: Counter() for kind in (True, False)}
     for words, kind in zip(texts, toxic.tolist()):
-        counts[kind].update(set().union(*map(groups, words)))
+        counts[kind].update(set().union(*map(beginnings, words)))
     some, others = toxic.sum(), (~toxic).sum()
     part, above = some / (some + others), {}
-    for group, n in counts[True].items():
-        m = counts[False][group]
+    for beginning, n in counts[True].items():
+        m = counts[False][beginning]
         own = n / (n + m)
         gain = n * np.log(own / part) + (m * np.log((1 - own) / (1 - part)) if m else 0)
-        above[group] = gain if own > part else 0.0
-    return {w: max(map(above.get, groups(w))) for words, kind in zip(texts, toxic.tolist()) if kind for w in words}
+        above[beginning] = gain if own > part else 0.0
+    return {w: max(map(above.get, beginnings(w))) for words, kind in zip(texts, toxic.tolist()) if kind for w in words}
 
 
 def _landmarks(words: Counter, count: int) -> list[bytes]:
@@ -225,7 +231,8 @@ def fit(texts: Sequence[str], toxic: Sequence[bool], landmarks: int = LANDMARKS,
     some = np.array([len(w) > 0 for w in words], bool)
     words, toxic = [w for w in words if w], toxic[some]
     typical = _typical(words, toxic) if toxic.any() and not toxic.all() else {}
-    clean = {w for ws, kind in zip(words, toxic.tolist()) if not kind for w in ws}
+    held = {k: Counter(w for ws, kind in zip(words, toxic.tolist()) if kind == k for w in ws) for k in (True, False)}
+    clean = {w for w, n in held[False].items() if n > _CLEAN_SHARE * held[True][w]}
     # Suspects: up to five words of each toxic text, the most typical ones. Innocents: words of clean texts.
     suspects = Counter()
     for ws, kind in zip(words, toxic.tolist()):
@@ -234,7 +241,8 @@ def fit(texts: Sequence[str], toxic: Sequence[bool], landmarks: int = LANDMARKS,
     if not suspects:
         share = (toxic.sum() + 0.5) / (len(toxic) + 1)
         return Model([b"none"], np.zeros(2), np.array([0, 0, 0, np.log(share / (1 - share))]))
-    kernel = Kernel(_landmarks(suspects, landmarks))
+    alike = Counter({w: held[False][w] for w in sorted(clean) if typical.get(w, 0) > _SUSPECT})
+    kernel = Kernel(list(dict.fromkeys(_landmarks(suspects, landmarks) + (_landmarks(alike, INNOCENT_LANDMARKS) if alike else []))))
     # Coordinates in which the landmarks' own kernel values are inner products.
     size, axes = np.linalg.eigh(kernel.among.astype(np.float64))
     root = axes / np.sqrt(np.maximum(size, 1e-3 * size[-1]))

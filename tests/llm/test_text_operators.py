@@ -238,3 +238,19 @@ def test_toxicity_finds_altered_insults(spark):
     scored = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tests)), "doc_id int, text string"), model)
     assert [r.toxicity > 0.5 for r in scored.orderBy("doc_id").collect()] == [True] * 4 + [False] * 4
     assert 0 < toxicity.fit(["a", "b"], [False, False]).score(np.zeros((1, 3)))[0] < 0.5
+
+
+def test_toxicity_tells_insults_from_the_plain_words_they_begin_with():
+    """Made-up sentences of nonsense words: "gralmund" is harmless, with an ending it is an invented insult."""
+    draw = random.Random(5)
+    word = lambda: "".join(draw.choices(["ba", "do", "ki", "lu", "me", "ra", "su", "to"], k=draw.randint(1, 4)))
+    sentence = lambda *extra: " ".join([*(word() for _ in range(12)), *extra])
+    endings = ["ba", "do", "ki", "lu", "me", "ra", "su", "to"]
+    insult = lambda: "gralmund" + draw.choice(endings)
+    # One clean text in sixty quotes an insult.
+    clean = lambda i: sentence("gralmund", *([insult()] if i % 60 == 0 else []))
+    texts = [(sentence(insult(), insult()), True) for _ in range(80)] + [(clean(i), False) for i in range(240)]
+    model = toxicity.fit(*zip(*texts))
+    tests = [sentence("gralmund" + e) for e in endings] + [sentence("gralmund") for _ in endings]
+    scores = toxicity._Scorer(model)(*utf8(pa.array(tests)))
+    assert (scores > 0.5).tolist() == [True] * 8 + [False] * 8
