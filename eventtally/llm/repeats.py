@@ -7,6 +7,10 @@ lined up at the anchor, and the shards' suffixes are merged as in merging Burrow
 symbol in front refines the interleaving of the suffixes by a stable partition, and the lengths of the common
 prefixes follow from those before. No suffix is sorted anew. A window is repeated if its suffix has a common
 prefix of ``length`` bytes with a neighbour.
+
+Many different texts can hold one anchor, such as a common sentence. Their runs of windows are halved first: the
+windows that start early all hold some bytes before the anchor, the others some bytes behind it. Only runs that
+agree on these bytes too stay together, and so on until each group is small.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ _PIECE = 1 << 19
 _OUTSIDE = 255
 #: Runs that one task lines up at a time: 8,192 of them take about 40 MB.
 _MERGED_ROWS = 8192
+#: Most distinct runs with one anchor that are lined up without being halved.
+_CROWD = 1024
 
 
 def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray] | None:
@@ -113,7 +119,7 @@ def _repeated_in(length: int):
     before = length - length // 2
 
     def merged(table: pa.Table) -> pa.Table:
-        lead, windows, run = (table[n].to_numpy() for n in ("lead", "windows", "run"))
+        lead, windows, run, skip = (table[n].to_numpy() for n in ("lead", "windows", "run", "skip"))
         data, offsets = np.frombuffer(b"".join(table["content"].to_pylist()), np.uint8), np.concatenate([[0], np.cumsum(windows + length - 1)])
         symbols = np.full((len(run), before + length), _OUTSIDE, np.uint8)
         row = np.repeat(np.arange(len(run)), np.diff(offsets))
@@ -123,7 +129,7 @@ def _repeated_in(length: int):
         repeated &= (own >= 0) & (own < windows[:, None])
         change = np.diff(np.pad(repeated, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         (row, first), (_, last) = np.nonzero(change == 1), np.nonzero(change == -1)
-        shift = (before - lead)[row]
+        shift = (before - lead - skip)[row]
         return pa.table({"run": run[row], "first": first - shift, "last": last - shift})
 
     return merged
@@ -139,12 +145,52 @@ def _contents(requests: DataFrame, docs: DataFrame, length: int, key: str, text:
                 asked = batch["asked"][row].values
                 whole, start, windows = data[offsets[row] : offsets[row + 1]], asked.field("start").to_numpy(), asked.field("windows").to_numpy()
                 content = [whole[s : s + n + length - 1].tobytes() for s, n in zip(start, windows)]
-                fields = [asked.field(n) for n in ("part", "run", "lead", "windows")]
-                yield pa.RecordBatch.from_arrays([*fields, pa.array(content, pa.binary())], names=["part", "run", "lead", "windows", "content"])
+                fields = [asked.field(n) for n in ("anchor", "run", "lead", "windows")]
+                yield pa.RecordBatch.from_arrays([*fields, pa.array(content, pa.binary())], names=["shared", "run", "lead", "windows", "content"])
 
-    asked = requests.groupBy("id").agg(F.collect_list(F.struct("part", "run", "lead", "start", "windows")).alias("asked"))
+    asked = requests.groupBy("id").agg(F.collect_list(F.struct("anchor", "run", "lead", "start", "windows")).alias("asked"))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("text is not null")
-    return texts.join(asked, "id").select("text", "asked").mapInArrow(cut, "part long, run long, lead long, windows long, content binary")
+    contents = texts.join(asked, "id").select("text", "asked").mapInArrow(cut, "shared long, run long, lead long, windows long, content binary")
+    return contents.withColumn("skip", F.lit(0).cast("long"))
+
+
+def _halved(runs: DataFrame, length: int) -> DataFrame:
+    """Runs cut in two between the columns ``low`` and ``high`` where their windows may start, with the anchor at
+    the same column in all. ``skip`` counts the windows of the whole run before the piece, ``shared`` is a hash of
+    the bytes that every window between the new bounds holds, and ``piece`` one of all bytes."""
+    before = length - length // 2
+    middle = F.shiftright(F.col("low") + F.col("high"), 1)
+    halves = F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+    begin = F.lit(before) - F.col("lead")
+    cut = runs.withColumn("half", F.explode(halves)).select(
+        "run", "skip", "content", "half.*", begin.alias("begin"), F.greatest(begin, "half.low").alias("first"),
+        F.least(begin + F.col("windows") - 1, "half.high").alias("last"),
+    ).where("first <= last")
+    pieces = cut.select(
+        "run", (F.col("skip") + F.col("first") - F.col("begin")).alias("skip"), "low", "high",
+        (F.lit(before) - F.col("first")).alias("lead"), (F.col("last") - F.col("first") + 1).alias("windows"),
+        F.expr(f"substring(content, int(first - begin + 1), int(last - first + {length}))").alias("content"),
+    )
+    common = F.expr(f"substring(content, int(high - {before} + lead + 1), int(low + {length} - high))")
+    return pieces.withColumns({"shared": F.xxhash64("low", "high", common), "piece": F.xxhash64("low", "high", "lead", "content")})
+
+
+def _split_crowds(runs: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Halve runs until at most ``_CROWD`` different ones share the bytes that all their windows hold. Returns the
+    windows already found to be repeated, and the pieces that are still to be lined up."""
+    found, small = [], []
+    runs = runs.withColumns({"low": F.lit(0), "high": F.lit(length - length // 2)})
+    while not runs.isEmpty():
+        pieces = stored(_halved(runs, length), "run-pieces")
+        # Equal pieces of several runs are repeated as a whole; one of them goes on, to be compared with others.
+        copies = pieces.groupBy("piece").agg((F.min("run") < F.max("run")).alias("several")).where("several").select("piece")
+        found.append(pieces.join(copies, "piece").select("run", F.col("skip").alias("first"), (F.col("skip") + F.col("windows")).alias("last")))
+        one = pieces.groupBy("piece", "shared").agg(F.min("run").alias("run"))
+        sizes = one.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1")
+        left = stored(pieces.join(one.join(sizes, "shared").select("piece", "run", "n"), ["piece", "run"]), "different-pieces")
+        small.append(left.where(F.col("n") <= _CROWD))
+        runs = left.where(F.col("n") > _CROWD)
+    return found, small
 
 
 def _whole_characters(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
@@ -167,13 +213,27 @@ def cut_repeats(
     runs = stored(window_runs(docs, length, key, text), "window-runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("several")).where("n > 1")
     shared = stored(runs.join(anchors.drop("n"), "anchor"), "shared-runs")
-    distinct = shared.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "windows", "lead", "anchor", "several")).alias("one"))
-    distinct = stored(distinct.select("run", "n", "one.*"), "distinct-runs")
+    distinct = shared.groupBy("run").agg(
+        (F.count("*") > 1).alias("copied"), F.min(F.struct("id", "start", "windows", "lead", "anchor", "several")).alias("one")
+    )
+    distinct = stored(distinct.select("run", "copied", "one.*"), "distinct-runs")
 
-    parts = max(1, math.ceil(distinct.where("several").count() / _MERGED_ROWS))
-    asked = distinct.where("several").withColumn("part", F.pmod("anchor", F.lit(parts)))
-    merged = _contents(asked, docs, length, key, text).groupBy("part").applyInArrow(_repeated_in(length), "run long, first long, last long")
-    copied = distinct.where("n > 1").select("run", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last"))
+    asked = distinct.where("several")
+    crowds = stored(asked.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > _CROWD).select("anchor"), "crowded-anchors")
+    found, small, rows = [], [], asked.count()
+    if not crowds.isEmpty():
+        crowded = stored(_contents(asked.join(crowds, "anchor", "left_semi"), docs, length, key, text), "crowded-runs")
+        found, small = _split_crowds(crowded, length)
+        asked = asked.join(crowds, "anchor", "left_anti")
+        rows = asked.count() + sum(s.count() for s in small)
+    aligned = _contents(asked, docs, length, key, text)
+    for pieces in small:
+        aligned = aligned.union(pieces.select(aligned.columns))
+    parts = max(1, math.ceil(rows / _MERGED_ROWS))
+    merged = aligned.withColumn("part", F.pmod("shared", F.lit(parts))).groupBy("part").applyInArrow(_repeated_in(length), "run long, first long, last long")
+    for windows in found:
+        merged = merged.union(windows)
+    copied = distinct.where("copied").select("run", F.lit(0).cast("long").alias("first"), F.col("windows").alias("last"))
     begin = F.col("start") + F.col("first")
     spans = shared.join(merged.union(copied), "run").groupBy("id").agg(
         F.collect_list(F.struct(begin.alias("start"), (F.col("start") + F.col("last") - 1 + length).alias("end"))).alias("spans")

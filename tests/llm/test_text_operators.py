@@ -111,6 +111,34 @@ def test_cut_repeats_match_every_window(docs, empty, length):
     assert repeats.cut_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [38, 47])
+def test_crowds_around_a_common_passage_are_split(spark, monkeypatch, size):
+    """Many texts hold one passage, some with a few more bytes in common; no group may exceed its bound."""
+    draw, length, lined_up = random.Random(size), 40, repeats._repeated_in
+    letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    passage, ends = letters(size), [letters(12) for _ in range(6)]
+    texts = [letters(30) + draw.choice(ends)[-draw.randint(1, 12):] + passage + draw.choice(ends)[: draw.randint(1, 12)] + letters(30) for _ in range(150)]
+
+    def bounded(length):
+        merge = lined_up(length)
+
+        def checked(table):
+            assert max(Counter(table["shared"].to_pylist()).values()) <= 8
+            return merge(table)
+
+        return checked
+
+    monkeypatch.setattr(repeats, "_CROWD", 8)
+    monkeypatch.setattr(repeats, "_repeated_in", bounded)
+    times = Counter(t[i : i + length] for t in texts for i in range(len(t) - length + 1))
+    rows = repeats.cut_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.doc_id]
+        inside = {j for i in range(len(text) - length + 1) if times[text[i : i + length]] > 1 for j in range(i, i + length)}
+        assert bytes(row.kept).decode() == "".join(c for j, c in enumerate(text) if j not in inside)
+
+
 def test_texts_cut_at_whole_characters_stay_readable(docs):
     assert all(bytes(r.kept).decode() is not None for r in repeats.cut_repeats(docs, 41, whole_characters=True).collect())
 
