@@ -25,18 +25,29 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return toxicity.score_toxicity(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).select(docs.columns)
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """Keep one of the rows that have the same id and text. Rows without an id all stay."""
+    several = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    several = stored(several, "repeated-ids")
+    once = docs.join(several, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(several, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+
+
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of every group that shares at least 80% of its five-word shingles."""
+    """Keep one document of every group that shares at least 80% of its five-word shingles, and one of repeated rows."""
+    docs = without_repeated_rows(docs)
     copies = minhash.near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(stored(copies, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the passages that occur more than once in the corpus. Documents stay, if with less text."""
-    cut = repeats.cut_repeats(docs, length=PASSAGE, whole_characters=True).where(F.size("removed") > 0)
-    shorter = cut.select("doc_id", F.col("kept").cast("string").alias("_shorter"))
+    # Different texts may share an id, so rows are told apart by both.
+    keyed = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    cut = repeats.cut_repeats(keyed, length=PASSAGE, key="_row", whole_characters=True).where(F.size("removed") > 0)
+    shorter = cut.select(F.col("doc_id").alias("_row"), F.col("kept").cast("string").alias("_shorter")).dropDuplicates(["_row"])
     text = F.coalesce("_shorter", "text")
-    return docs.join(shorter, "doc_id", "left").withColumns(
+    return keyed.join(shorter, "_row", "left").withColumns(
         {"text": text, "n_chars": F.when(F.col("_shorter").isNull(), F.col("n_chars")).otherwise(F.char_length("_shorter"))}
     ).select(docs.columns)
 

@@ -119,6 +119,9 @@ def _repeated_in(length: int):
     before = length - length // 2
 
     def merged(table: pa.Table) -> pa.Table:
+        # A row of ``docs`` that is there twice asks for its runs twice.
+        _, once = np.unique(np.stack([table["run"].to_numpy(), table["skip"].to_numpy()]), axis=1, return_index=True)
+        table = table.take(pa.array(once))
         lead, windows, run, skip = (table[n].to_numpy() for n in ("lead", "windows", "run", "skip"))
         data, offsets = np.frombuffer(b"".join(table["content"].to_pylist()), np.uint8), np.concatenate([[0], np.cumsum(windows + length - 1)])
         symbols = np.full((len(run), before + length), _OUTSIDE, np.uint8)
@@ -207,14 +210,16 @@ def cut_repeats(
 
     One row per document: ``doc_id``, ``kept`` (the remaining bytes) and ``removed`` (the cut spans of bytes, as
     ``start`` and ``end``). Strings may overlap, but do not cross documents; all occurrences are cut, judged on
-    the whole input. With ``whole_characters``, characters that are cut in part stay. A null text is empty. Rows without a key are not compared and stay whole. Ids must be
-    unique: rows that repeat an id are taken for one text. Other columns are ignored.
+    the whole input. With ``whole_characters``, characters that are cut in part stay. A null text is empty. Rows without a key are not compared and stay whole. Rows
+    that repeat an id are taken for one text, which is not a repetition; their texts must be equal. Other columns
+    are ignored.
     """
     runs = stored(window_runs(docs, length, key, text), "window-runs")
     anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("run") < F.max("run")).alias("several")).where("n > 1")
     shared = stored(runs.join(anchors.drop("n"), "anchor"), "shared-runs")
+    place = F.struct("id", "start")
     distinct = shared.groupBy("run").agg(
-        (F.count("*") > 1).alias("copied"), F.min(F.struct("id", "start", "windows", "lead", "anchor", "several")).alias("one")
+        (F.min(place) < F.max(place)).alias("copied"), F.min(F.struct("id", "start", "windows", "lead", "anchor", "several")).alias("one")
     )
     distinct = stored(distinct.select("run", "copied", "one.*"), "distinct-runs")
 

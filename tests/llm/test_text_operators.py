@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eventtally.llm import (
     fingerprints, language_model, minhash, mixing, neighbours, packing, repeats, sharding, simple8b, token_files, toxicity,
     vector_links,
@@ -139,6 +140,22 @@ def test_crowds_around_a_common_passage_are_split(spark, monkeypatch, size):
         assert bytes(row.kept).decode() == "".join(c for j, c in enumerate(text) if j not in inside)
 
 
+def test_a_repeated_row_keeps_its_text(spark):
+    draw = random.Random(8)
+    words = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+    passage = words(40)
+    own, other, third = f"{words(50)} {passage}", f"{passage} {words(50)}", words(90)
+    rows = [(1, own), (1, own), (2, other), (3, third), (3, third), (4, words(70)), (4, words(80)), (None, "a"), (None, "a")]
+    docs = spark.createDataFrame([(i, x, len(x)) for i, x in rows], "doc_id long, text string, n_chars int")
+    cut = {r.doc_id: bytes(r.kept).decode() for r in repeats.cut_repeats(docs.where("doc_id < 4"), 200).collect()}
+    assert cut == {1: own.replace(passage, ""), 2: other.replace(passage, ""), 3: third}
+    whole = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in whole.collect()) == Counter({**dict.fromkeys(rows, 1), (None, "a"): 2})
+    for table, times in ((docs, Counter(rows)), (whole, Counter({**dict.fromkeys(rows, 1), (None, "a"): 2}))):
+        left = Counter((r.doc_id, r.text) for r in corpus_pipeline.without_repeats(spark, table, "").collect())
+        assert left == Counter({(i, x.replace(passage, "")): n for (i, x), n in times.items()})
+
+
 def test_texts_cut_at_whole_characters_stay_readable(docs):
     assert all(bytes(r.kept).decode() is not None for r in repeats.cut_repeats(docs, 41, whole_characters=True).collect())
 
