@@ -224,16 +224,15 @@ def cut_repeats(
     distinct = stored(distinct.select("run", "copied", "one.*"), "distinct-runs")
 
     asked = distinct.where("several")
-    crowds = stored(asked.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > _CROWD).select("anchor"), "crowded-anchors")
-    found, small, rows = [], [], asked.count()
+    crowds = stored(asked.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > _CROWD).select(F.col("anchor").alias("shared")), "crowded-anchors")
+    aligned, found, small, rows = _contents(asked, docs, length, key, text), [], [], asked.count()
     if not crowds.isEmpty():
-        crowded = stored(_contents(asked.join(crowds, "anchor", "left_semi"), docs, length, key, text), "crowded-runs")
-        found, small = _split_crowds(crowded, length)
-        asked = asked.join(crowds, "anchor", "left_anti")
-        rows = asked.count() + sum(s.count() for s in small)
-    aligned = _contents(asked, docs, length, key, text)
+        aligned = stored(aligned, "contents")  # read twice, without shuffling the texts again
+        found, small = _split_crowds(aligned.join(crowds, "shared", "left_semi"), length)
+        aligned = aligned.join(crowds, "shared", "left_anti")
+        rows = aligned.count() + sum(s.count() for s in small)
     for pieces in small:
-        aligned = aligned.union(pieces.select(aligned.columns))
+        aligned = aligned.unionByName(pieces.select(aligned.columns))
     parts = max(1, math.ceil(rows / _MERGED_ROWS))
     merged = aligned.withColumn("part", F.pmod("shared", F.lit(parts))).groupBy("part").applyInArrow(_repeated_in(length), "run long, first long, last long")
     for windows in found:
