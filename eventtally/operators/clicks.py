@@ -7,7 +7,7 @@ dropped by every operator here; repeated rows count each time. Within a product,
 
 Scale notes. One product may hold a large share of all rows, and one impression may be logged many times,
 so nothing here sorts a product's rows in one task: numbering collapses copies, splits each product into
-buckets of one date and one range of impression ids sized from the data (see
+buckets of one date and one range of impression ids cut at quantiles (see
 :mod:`eventtally.operators.ordinal`), and expands copies again afterwards; the checkpoint reports are derived from
 per-product and per-product-day counts, which are partially aggregated on the map side and never need a
 sort of the log.
@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.tiers import price_tier
 from eventtally.operators.catalog import current_catalog
-from eventtally.operators.ordinal import expand_weighted, forward_frame_sums, with_ordinal
+from eventtally.operators.ordinal import expand_weighted, explode_numbers, forward_frame_sums, id_cuts, id_range, with_ordinal
 from eventtally.operators.quality import click_quarantine_reason
 
 BLOCK_ROWS = 30
-# Rows a numbering bucket should hold on average; id ranges are sized from the data to match.
+# Most rows a numbering bucket should hold; ids are cut at quantiles of the log to match.
 BUCKET_ROWS = 1 << 24
 
 
@@ -37,52 +37,36 @@ def click_order() -> list[Column]:
     return [F.col("date").asc_nulls_last(), F.col("impression_id").asc()]
 
 
-def id_range_width(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Column:
-    """Width of the impression-id ranges that split a product-day into numbering buckets, so that a range holds
-    about ``bucket_rows`` rows however densely or sparsely ids are assigned.
-
-    The ids are cut at every twentieth of the rows, and the median distance between cuts says how dense they
-    are; so neither a few ids far away from the others nor one that is logged very often changes the width. A
-    scalar subquery, computed once when the query runs; capped, so that it stays in the BIGINT range."""
-    cuts = F.percentile_approx("impression_id", [i / 20 for i in range(21)])
-    sized = clicks.agg(cuts.alias("cuts"), F.count(F.lit(1)).alias("n"))
-    step = lambda i: F.col("cuts")[i + 1].cast("double") - F.col("cuts")[i].cast("double")
-    median = F.sort_array(F.transform(F.sequence(F.lit(0), F.lit(19)), step))[10]
-    width = F.ceil((median + 1) * 20 * bucket_rows / F.col("n"))
-    capped = F.greatest(F.lit(1), F.least(width, F.lit(1 << 62))).cast("bigint")
-    return F.coalesce(sized.select(capped).scalar(), F.lit(1).cast("bigint"))
-
-
-def _click_buckets(width: Column | int) -> list[tuple[str, Column]]:
+def _click_buckets(cuts: list) -> list[tuple[str, Column]]:
     # Order-preserving and never null: the day (nulls last), then ranges of impression ids within it.
     return [
         ("_date_missing", F.col("date").isNull()),
         ("_date", F.coalesce(F.col("date"), F.lit("1970-01-01").cast("date"))),
-        ("_id_range", F.coalesce(F.floor(F.col("impression_id") / width).cast("bigint"), F.lit(-1).cast("bigint"))),
+        ("_id_range", id_range("impression_id", cuts)),
     ]
 
 
-def click_row_numbers(clicks: DataFrame, id_range: int | None = None) -> DataFrame:
+def click_row_numbers(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Every click row with a product, numbered 1..n within its product in date order (nulls last), then
     by impression id: ``product_id, row_num, impression_id, date, click``.
 
     Copies of an impression are collapsed first (counted map-side), the distinct impressions are numbered
     with their copy counts as weights, and the copies are expanded again. Numbering buckets are a
-    product-day and a range of ``id_range`` impression ids (sized from the data when not given), so
+    product-day and a range of impression ids that about ``bucket_rows`` rows of the log have, so
     neither a product holding much of the log nor an impression logged very many times is sorted in one
     task; copies are expanded in chunks that are spread over tasks."""
-    expanded = expand_weighted(numbered_impressions(clicks, id_range), "_first", "_copies", "row_num")
+    expanded = expand_weighted(numbered_impressions(clicks, bucket_rows), "_first", "_copies", "row_num")
     return expanded.select("product_id", "row_num", "impression_id", "date", "click")
 
 
-def numbered_impressions(clicks: DataFrame, id_range: int | None = None) -> DataFrame:
+def numbered_impressions(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Distinct click rows with a product, with ``_copies`` (how often each was logged) and ``_first``
     (the row number of its first copy in click order); the copies hold ``_first .. _first + _copies - 1``."""
     rows = _known_products(clicks).select("product_id", "impression_id", "date", "click")
-    width = F.lit(id_range) if id_range else id_range_width(rows)
+    cuts = id_cuts(rows, "impression_id", bucket_rows)
     distinct = rows.groupBy("product_id", "impression_id", "date", "click").agg(F.count(F.lit(1)).alias("_copies"))
     return with_ordinal(
-        distinct, click_order(), _click_buckets(width), partition_by=["product_id"], name="_first", weight="_copies"
+        distinct, click_order(), _click_buckets(cuts), partition_by=["product_id"], name="_first", weight="_copies"
     )
 
 
@@ -108,21 +92,14 @@ def ctr_blocks(clicks: DataFrame, size: int = BLOCK_ROWS) -> DataFrame:
     latest non-null date in the block; a null click is an impression but not a click. Each numbered
     impression adds the number of its copies that fall in a block to that block, so copies are never
     expanded row by row."""
-    numbered = numbered_impressions(clicks)
-    first, copies = F.col("_first"), F.col("_copies")
-    spans = numbered.select(
-        "product_id",
-        "date",
-        "click",
-        "_first",
-        "_copies",
-        F.explode(F.sequence(F.floor((first - 1) / size), F.floor((first + copies - 2) / size))).alias("block"),
-    )
+    numbered = numbered_impressions(clicks).withColumnsRenamed({"_first": "_at"}).drop("impression_id")
+    first, copies = F.col("_at"), F.col("_copies")
+    spans = explode_numbers(numbered, F.floor((first - 1) / size), F.floor((first + copies - 2) / size), "block")
     low = F.greatest(first, F.col("block") * size + 1)
     high = F.least(first + copies - 1, (F.col("block") + 1) * size)
     inside = high - low + 1
     return (
-        spans.groupBy("product_id", F.col("block").cast("bigint").alias("block"))
+        spans.groupBy("product_id", "block")
         .agg(
             F.max("date").alias("date"),
             F.sum(inside).cast("bigint").alias("impressions"),
@@ -173,16 +150,9 @@ def ctr_checkpoints(clicks: DataFrame, size: int = BLOCK_ROWS) -> DataFrame:
     )
     first = F.floor((F.col("_through") - F.col("_rows")) / size) + 1
     last = F.floor(F.col("_through") / size)
-    return (
-        staged.where(last >= first)
-        .select("product_id", "date", "_n", F.explode(F.sequence(first, last)).alias("_k"))
-        .select(
-            "product_id",
-            "date",
-            (F.lit(100) * F.least(F.lit(size), F.col("_n") - F.col("_k") * size + 1)).cast("bigint").alias(
-                "click_through_rate"
-            ),
-        )
+    rate = F.lit(100) * F.least(F.lit(size), F.col("_n") - F.col("_k") * size + 1)
+    return explode_numbers(staged, first, last, "_k").select(
+        "product_id", "date", rate.cast("bigint").alias("click_through_rate")
     )
 
 

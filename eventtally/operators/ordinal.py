@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 _COUNT = "_bucket_rows"
 _OFFSET = "_bucket_offset"
+# Most ranges that ids are cut into.
+MOST_RANGES = 4096
 
 
 def with_ordinal(
@@ -68,6 +70,32 @@ def with_ordinal(
     )
 
 
+def id_cuts(rows: DataFrame, column: str, range_rows: int) -> list:
+    """Ascending ids that cut ``rows`` into ranges of about ``range_rows`` rows each.
+
+    The cuts are quantiles, so dense clusters of ids far apart are cut inside and gaps are not. There are fewer than
+    ``MOST_RANGES`` of them, whatever the size of the table: they travel with every task. Above ``MOST_RANGES *
+    range_rows`` rows the ranges grow."""
+    shares = [i / MOST_RANGES for i in range(1, MOST_RANGES)]
+    found = rows.agg(F.percentile_approx(column, shares).alias("cuts"), F.count(column).alias("n")).first()
+    step = max(1, MOST_RANGES * range_rows // max(found["n"], 1))
+    return sorted(set((found["cuts"] or [])[step - 1 :: step]))
+
+
+def id_range(column: str, cuts: list) -> Column:
+    """Number of the range between ``cuts`` (see :func:`id_cuts`) that a row's id lies in: an order-preserving
+    bucket for :func:`with_ordinal`, 0 for rows without an id. A cut belongs to the range it starts, so equal ids
+    stay together."""
+    if not cuts:
+        return F.lit(0)
+
+    def halve(low: Column, half: Column) -> Column:
+        return F.when(F.get(F.lit(cuts), low + half - 1) <= F.col(column), low + half).otherwise(low)
+
+    halves = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(halves, F.lit(0), halve)
+
+
 def expand_weighted(df: DataFrame, first: str, weight: str, name: str, chunk_rows: int = 1 << 16) -> DataFrame:
     """Turn each row standing for ``weight`` consecutive positions starting at ``first`` into that many
     rows numbered ``name``. Rows are first cut into chunks of at most ``chunk_rows`` positions and the chunks
@@ -76,8 +104,21 @@ def expand_weighted(df: DataFrame, first: str, weight: str, name: str, chunk_row
     end = F.col(first) + F.col(weight) - 1
     chunks = df.select(*keep, end.alias("_end"), F.explode(F.sequence(F.col(first), end, F.lit(chunk_rows).cast("bigint"))).alias("_from"))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _chunk_rows(chunks.repartition(tasks, *keep, "_from"), keep, name, chunk_rows)
+
+
+def _chunk_rows(chunks: DataFrame, keep: Sequence[str], name: str, chunk_rows: int) -> DataFrame:
     last = F.least("_end", F.col("_from") + chunk_rows - 1)
-    return chunks.repartition(tasks, *keep, "_from").select(*keep, F.explode(F.sequence("_from", last)).alias(name))
+    return chunks.select(*keep, F.explode(F.sequence("_from", last)).alias(name))
+
+
+def explode_numbers(df: DataFrame, first: Column, last: Column, name: str, chunk_rows: int = 1 << 16) -> DataFrame:
+    """Repeat each row for every whole number ``name`` from ``first`` to ``last``; rows with ``last < first`` go.
+
+    The numbers are listed a chunk at a time, so a row may stand for billions of them without an array of that size."""
+    rows = df.select("*", first.cast("bigint").alias("_first"), last.cast("bigint").alias("_end")).where("_end >= _first")
+    starts = F.sequence("_first", "_end", F.lit(chunk_rows).cast("bigint"))
+    return _chunk_rows(rows.select(*df.columns, "_end", F.explode(starts).alias("_from")), df.columns, name, chunk_rows)
 
 
 def forward_frame_sums(

@@ -49,19 +49,17 @@ def test_click_numbering_with_a_product_holding_a_third_of_the_rows(spark):
 
     from eventtally.operators.clicks import click_row_numbers
 
-    id_range = 1 << 12
-
     # Made-up log: product 7 holds a third of 45,000 rows over 20 days and several impression-id ranges,
     # with repeated impressions and rows without a date.
     rows = []
     for i in range(45_000):
         product = 7 if i % 3 == 0 else 100 + i % 500
         day = None if i % 997 == 0 else dt.date(2024, 1, 1) + dt.timedelta(days=i % 20)
-        impression = (i % 4) * id_range + i
+        impression = (i % 4) * 4096 + i
         rows.append((impression, product, i % 11 == 0, day))
     rows += rows[:300]
     df = spark.createDataFrame(rows, "impression_id long, product_id long, click boolean, date date").repartition(7)
-    got = click_row_numbers(df, id_range=id_range).select("product_id", "row_num", "impression_id", "date")
+    got = click_row_numbers(df, bucket_rows=1_000).select("product_id", "row_num", "impression_id", "date")
     w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
     expected = df.select("product_id", F.row_number().over(w).alias("row_num"), "impression_id", "date")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
@@ -95,27 +93,43 @@ def test_random_64_bit_ids_number_correctly(spark):
     import datetime as dt
     import random
 
-    from eventtally.operators.clicks import click_row_numbers, id_range_width
+    from eventtally.operators.clicks import click_row_numbers
 
     # Made-up log with impression ids spread over the whole 64-bit range.
     rng = random.Random(11)
     rows = [(rng.randrange(-(2**63), 2**63 - 1), 1 + i % 3, i % 2 == 0, dt.date(2024, 1, 1 + i % 5)) for i in range(300)]
     df = spark.createDataFrame(rows, "impression_id long, product_id long, click boolean, date date")
-    width = spark.range(1).select(id_range_width(df).alias("w")).first()["w"]
-    assert 1 <= width <= 1 << 62
-    got = click_row_numbers(df).select("product_id", "row_num", "impression_id")
+    got = click_row_numbers(df, bucket_rows=20).select("product_id", "row_num", "impression_id")
     w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
     expected = df.select("product_id", F.row_number().over(w).alias("row_num"), "impression_id")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_one_far_id_leaves_the_ranges_narrow(spark):
-    from eventtally.operators.clicks import id_range_width
+def test_id_ranges_are_bounded_in_distant_clusters(spark):
+    from eventtally.operators.ordinal import id_cuts, id_range
+
+    # Two dense clusters 10^15 apart, one id that 300 rows share, an outlier and rows without an id.
+    near = spark.range(2_000)
+    far = spark.range(10**15, 10**15 + 3_000)
+    copies = spark.range(300).select(F.lit(500).cast("bigint").alias("id"))
+    odd = spark.createDataFrame([(1 << 60,), (None,), (None,)], "id bigint")
+    ids = near.union(far).union(copies).union(odd)
+    ranged = ids.select("id", id_range("id", id_cuts(ids, "id", 100)).alias("range"))
+    sizes = ranged.where("id is distinct from 500").groupBy("range").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 110
+    spans = ranged.where("id is not null").groupBy("range").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    ordered = spans.orderBy("range").collect()
+    assert all(a["high"] < b["low"] for a, b in zip(ordered, ordered[1:]))
+    assert ranged.where("id is null").select("range").distinct().collect() == [(0,)]
+    assert id_cuts(ids, "id", 10_000) == [] == id_cuts(ids.limit(0), "id", 100)
+
+
+def test_numbers_are_listed_in_chunks(spark):
+    from eventtally.operators.ordinal import explode_numbers
 
-    ids = spark.range(10_000).withColumnRenamed("id", "impression_id")
-    far = spark.range(1).select(F.lit(1 << 60).alias("impression_id"))
-    width = spark.range(1).select(id_range_width(ids.union(far), bucket_rows=100).alias("w")).first()["w"]
-    assert 90 <= width <= 120
+    df = spark.createDataFrame([("a", 3, 30), ("b", 5, 5), ("c", 6, 5)], "k string, low int, high int")
+    got = explode_numbers(df, F.col("low"), F.col("high"), "n", chunk_rows=4).select("k", "n").collect()
+    assert sorted(map(tuple, got)) == [("a", n) for n in range(3, 31)] + [("b", 5)]
 
 
 def test_copies_of_one_row_are_written_by_several_tasks(spark):
