@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventtally.llm import fingerprints, language_model, minhash, mixing, neighbours, packing, repeats, sharding, token_files, toxicity, vector_links
+from eventtally.llm import fingerprints, language_model, manifest, minhash, mixing, neighbours, packing, repeats, sharding, token_files, toxicity, vector_links
 from eventtally.llm.tables import word_count
 from eventtally.session import fresh_path
 
@@ -121,3 +121,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, name="score").select(
         "doc_id", (~learn).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+#: Changes A-Z only; Spark's own lower-casing also changes other letters.
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The hash tree of all documents, by language, with a standing test of whether it notices tampering: the texts of
+    a third of the documents are lower-cased, and each one's root is computed anew from the original siblings."""
+    docs = _table(spark, folder, "documents")
+    tampered = F.when(_draw(3) == 0, F.translate("text", UPPER, LOWER)).otherwise(F.col("text"))
+    leaf, changed = (manifest.row_digest([*map(F.col, ("doc_id", "source", "lang", "n_chars")), text]) for text in (F.col("text"), tampered))
+    tree = manifest.hash_tree(docs, "lang", "doc_id", leaf, changed)
+    folded = F.element_at("version", -1)
+    return tree.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", manifest.siblings_digest(F.col("siblings")).alias("proof_sha256"),
+        folded.alias("folded_root"), (folded == F.col("root")).alias("verified"),
+    )
