@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventtally.llm import fingerprints, language_model, manifest, minhash, mixing, neighbours, packing, repeats, sharding, token_files, toxicity, vector_links
-from eventtally.llm.tables import word_count
+from eventtally.llm import centroids, fingerprints, language_model, manifest, minhash, mixing, neighbours, packing, repeats, sharding, token_files, toxicity, vector_links
+from eventtally.llm.tables import stored, word_count
 from eventtally.session import fresh_path
 
 
@@ -139,3 +139,18 @@ def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
         F.col("key").alias("doc_id"), "leaf", "subroot", "root", manifest.siblings_digest(F.col("siblings")).alias("proof_sha256"),
         folded.alias("folded_root"), (folded == F.col("root")).alias("verified"),
     )
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings of 64 components around 8 centroids in ten rounds, in steps of 1/1024."""
+    vectors = stored(centroids.whole_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", 64, 1024), "vectors")
+    start = centroids.drawn_centroids(vectors, 8, seed="3")
+    assigned, final = centroids.cluster_vectors(vectors, start, rounds=10)
+    digests = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(final.tolist())], "cluster long, centroid string")
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row a cluster.
+    whole = inertia.join(digests, "cluster").withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+    return assigned.join(F.broadcast(whole), "cluster").select(
+        F.col("key").alias("vec_id"), F.col("cluster").cast("int").alias("cluster"), "distance", "cluster_inertia", "inertia",
+        F.sha2(F.col("centroid").cast("binary"), 256).alias("centroid_sha256"),
+    )
