@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventtally.llm import centroids, fingerprints, language_model, manifest, minhash, mixing, neighbours, packing, repeats, sharding, token_files, toxicity, vector_links
+from eventtally.llm import centroids, fingerprints, language_model, licenses, manifest, minhash, mixing, neighbours, packing, repeats, sharding, token_files, toxicity, vector_links
 from eventtally.llm.tables import stored, word_count
 from eventtally.session import fresh_path
 
@@ -154,3 +154,19 @@ def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.col("key").alias("vec_id"), F.col("cluster").cast("int").alias("cluster"), "distance", "cluster_inertia", "inertia",
         F.sha2(F.col("centroid").cast("binary"), 256).alias("centroid_sha256"),
     )
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Which licenses each document names, where its plain license phrases stand, and how complete its best notice is."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    known = [*licenses.PHRASES, *licenses.NOTICES]
+    scanned = licenses.find_notices(docs, "text", known, licenses.word_weights(docs, "text", known))
+    plain = [notice.label for notice in licenses.PHRASES]
+    base = F.filter("notices", lambda n: n["label"].isin(plain))
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+    return scanned.select(
+        "doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).cast("long").alias("first_word"), F.array_max(base["start"]).cast("long").alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.col("notices.share")), F.lit(0.0)).alias("score"),
+    )
