@@ -101,14 +101,18 @@ def _index(notices: Sequence[Notice], weights: Mapping[str, float]) -> tuple[Col
 def _found(words: Column, places: Column, notice: Column) -> Column:
     """Where ``notice`` starts in ``words``, and the share of its words, by weight, that stand there in their places."""
     posted = F.transform(notice["postings"], lambda p: F.transform(F.filter(places, lambda i: words[i] == p["word"]), lambda i: i - p["at"]))
-    starts = F.array_sort(F.flatten(posted))
     enough = F.least(F.size(notice["postings"]), F.lit(AGREEING_WORDS))
-    # In order, equal starts stand together.
-    agreed = F.array_distinct(F.filter(starts, lambda start, i: F.get(starts, i + enough - 1) == start))
-    length = F.size(notice["words"])
+
+    def repeated(starts: Column) -> Column:
+        # In order, equal starts stand together.
+        return F.array_distinct(F.filter(starts, lambda start, i: F.get(starts, i + enough - 1) == start))
+
+    # Handed over as an element, the starts are put in order once, not once for each of them.
+    agreed = F.flatten(F.transform(F.array(F.array_sort(F.flatten(posted))), repeated))
 
     def there(start: Column) -> Column:
-        inside = F.slice(words, F.greatest(start, F.lit(0)) + 1, length + F.least(start, F.lit(0)))
+        # Word by word: a slice would copy the whole text for every start.
+        inside = F.transform(notice["words"], lambda word, i: F.get(words, start + i))
         passage = F.concat(F.lit(" "), F.array_join(inside, " "), F.lit(" "))
         return F.forall(notice["phrases"], lambda phrase: F.contains(passage, phrase))
 
