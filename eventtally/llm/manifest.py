@@ -22,7 +22,7 @@ WIDTH = 8
 #: Levels that one task builds at a time: blocks of 4,096 nodes.
 BLOCK_LEVELS = 4
 #: Rows of a group that are numbered together.
-RANGE_ROWS = 1_000_000
+RANGE_ROWS = 20_000
 
 _NODE = "tree string, place long, size long, key long, digest string, changed string"
 _PATH = "siblings array<struct<before: string, after: string>>"
