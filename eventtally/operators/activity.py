@@ -363,3 +363,56 @@ def user_minute_counts(activity: DataFrame, time: str = "time", action: str = "a
         F.count_if("_is_open").alias(OPENS), F.count_if(~F.col("_is_open")).alias(CLOSES), F.count(F.lit(1)).alias("_rows")
     )
     return drop_null_group(grouped, "_minute", "_rows").select(user, minute_key_text("_minute").alias(KEY), OPENS, CLOSES)
+
+
+def spike_alerts(minutes: DataFrame, factor: int = 5, least: int = 10, before: int = 60) -> DataFrame:
+    """Minutes with at least ``least`` opens and closes and at least ``factor`` times the usual number: ``timestamp``,
+    ``actions`` and ``usual``, the average over the ``before`` clock minutes ahead of it. Minutes without a row count as 0.
+
+    ``minutes`` has a numeric ``minute`` (see :func:`minute_counts_numeric`) and is read twice, so it should be stored.
+    Nothing is reported less than ``before`` minutes after the first row of all. The frame looks back over clock time;
+    it is computed day by day, with the last minutes of a day also given to the next, so no task orders all minutes.
+    Whole numbers are compared, so a minute at exactly ``factor`` times the usual number is reported."""
+    if not 0 < before <= 1440:
+        raise ValueError("before must be 1 to 1440 minutes")
+    minute, day = F.col("minute"), F.floor(F.col("minute") / 1440)
+    days = F.when(minute % 1440 >= 1440 - before, F.array(day, day + 1)).otherwise(F.array(day))
+    dealt = minutes.select("minute", (F.col(OPENS) + F.col(CLOSES)).alias("actions"), F.explode(days).alias("_day"))
+    earlier = Window.partitionBy("_day").orderBy("minute").rangeBetween(-before, -1)
+    framed = dealt.withColumn("_earlier", F.coalesce(F.sum("actions").over(earlier), F.lit(0)))
+    first = minutes.agg(F.min("minute")).scalar()
+    return framed.where(
+        (F.col("_day") == day)
+        & (F.col("actions") >= least)
+        & (F.col("actions") * before >= F.col("_earlier") * factor)
+        & (minute >= first + before)
+    ).select(minute_key_text("minute").alias(KEY), "actions", (F.col("_earlier") / F.lit(float(before))).alias("usual"))
+
+
+def late_corrections(activity: DataFrame, time: str = "time", action: str = "action", received_at: str = "received_at") -> DataFrame:
+    """How stored minute counts changed through rows that arrived on a later day than they happened, one row per
+    ``arrival_day`` and minute: ``timestamp``, the counts before (``old_open``, ``old_close``) and after that day's rows
+    (``new_open``, ``new_close``).
+
+    All rows of one arrival day are taken in together. Rows that arrive on their own day are no correction but count in
+    later old values, so a minute's last new values equal :func:`minute_action_counts`. Counts are reduced to one row per
+    minute and arrival day before they are put in order."""
+    kind = action_kind(action)
+    rows = activity.where(kind.isin(OPEN, CLOSE)).select(
+        minute_number(parse_event_time(time)).alias("minute"), F.to_date(received_at).alias("arrival_day"), (kind == OPEN).alias("_is_open")
+    )
+    grouped = rows.groupBy("minute", "arrival_day").agg(
+        F.count_if("_is_open").alias("_opens"), F.count_if(~F.col("_is_open")).alias("_closes"), F.count(F.lit(1)).alias("_rows")
+    )
+    so_far = Window.partitionBy("minute").orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    history = drop_null_group(grouped, "minute", "_rows").withColumns(
+        {"new_open": F.sum("_opens").over(so_far), "new_close": F.sum("_closes").over(so_far)}
+    )
+    return history.where(day_of_minute("minute") < F.col("arrival_day")).select(
+        "arrival_day",
+        minute_key_text("minute").alias(KEY),
+        (F.col("new_open") - F.col("_opens")).alias("old_open"),
+        (F.col("new_close") - F.col("_closes")).alias("old_close"),
+        "new_open",
+        "new_close",
+    )

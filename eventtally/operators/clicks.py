@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventtally.functions.tiers import price_tier
-from eventtally.operators.catalog import current_catalog
+from eventtally.operators.catalog import current_catalog, price_changes
 from eventtally.operators.ordinal import expand_weighted, explode_numbers, forward_frame_sums, id_cuts, id_range, with_ordinal
 from eventtally.operators.quality import click_quarantine_reason
 
@@ -361,3 +361,61 @@ def click_streaks(clicks: DataFrame) -> DataFrame:
     order = F.struct("streak_days", -F.unix_date("first_day"))
     best = runs.groupBy("product_id").agg(F.max_by(F.struct("streak_days", "first_day", "last_day"), order).alias("best"))
     return best.select("product_id", "best.*")
+
+
+def forward_day_rates(clicks: DataFrame, days: int = 30) -> DataFrame:
+    """True click-through rate per product over ``days`` calendar days from each date it was shown: ``product_id``,
+    ``date``, ``impressions``, ``clicks``, ``click_through_rate``. Days without an impression still take up a day.
+
+    The frame runs over one row per product and date, so a product that holds much of the log costs no more than the
+    log has days."""
+    daily = product_daily_clicks(clicks)
+    frame = Window.partitionBy("product_id").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
+    return daily.select(
+        "product_id", "date", F.sum("impressions").over(frame).alias("impressions"), F.sum("clicks").over(frame).alias("clicks")
+    ).withColumn("click_through_rate", _rate("clicks", "impressions"))
+
+
+def price_change_effect(clicks: DataFrame, catalog: DataFrame, days: int = 30) -> DataFrame:
+    """Impressions, true clicks and rate of each repriced product in the ``days`` days before and after its price
+    changed; the day of the change is in neither. One row per change, also without impressions, with ``changed_at``,
+    ``old_price`` and ``new_price``. Changes whose windows overlap are measured independently.
+
+    The log is reduced to one row per product and date. A change names the dates of its windows, so both sides meet on
+    equal product and date, and a product with many changes or dates does not pair all of them."""
+    changes = price_changes(catalog).where("old_price != new_price").select("product_id", "changed_at", "old_price", "new_price")
+    offsets = F.array(*[F.lit(d) for d in range(-days, days + 1) if d])
+    dated = changes.withColumn("_offset", F.explode(offsets)).withColumn("date", F.date_add(F.to_date("changed_at"), F.col("_offset")))
+    met = dated.join(product_daily_clicks(clicks), ["product_id", "date"], "left")
+    before = F.col("_offset") < 0
+    total = lambda value, side: F.coalesce(F.sum(F.when(side, F.col(value))), F.lit(0))
+    sums = met.groupBy("product_id", "changed_at").agg(
+        F.first("old_price").alias("old_price"),
+        F.first("new_price").alias("new_price"),
+        *[total(value, side).alias(f"{value}_{name}") for name, side in (("before", before), ("after", ~before)) for value in ("impressions", "clicks")],
+    )
+    rate = lambda name: F.when(F.col(f"impressions_{name}") > 0, _rate(f"clicks_{name}", f"impressions_{name}")).alias(f"rate_{name}")
+    return sums.select(
+        "product_id", "changed_at", "old_price", "new_price", "impressions_before", "clicks_before", rate("before"),
+        "impressions_after", "clicks_after", rate("after"),
+    )
+
+
+def product_scorecard(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per product of the catalog, the click log or both: whether it is ``in_catalog``, its current category,
+    price, name and price tier (null outside the catalog), and its impressions, true clicks and rate.
+
+    Both sides are one row per product before they meet, so versions of a product never multiply its impressions."""
+    current = F.max_by(F.struct("category_id", "price", "product_name"), "updated_at").alias("_now")
+    products = catalog.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(current)
+    joined = products.join(product_click_totals(clicks), "product_id", "full_outer")
+    known = F.col("_now").isNotNull()
+    return joined.select(
+        "product_id",
+        known.alias("in_catalog"),
+        "_now.*",
+        F.when(known, price_tier("_now.price")).alias("price_tier"),
+        F.coalesce("impressions", F.lit(0)).alias("impressions"),
+        F.coalesce("clicks", F.lit(0)).alias("clicks"),
+        "click_through_rate",
+    )

@@ -102,23 +102,23 @@ def expand_weighted(df: DataFrame, first: str, weight: str, name: str, chunk_row
     dealt to all tasks, so the copies of a very heavy row are written by many tasks, a chunk at a time."""
     keep = [c for c in df.columns if c not in (first, weight)]
     end = F.col(first) + F.col(weight) - 1
-    chunks = df.select(*keep, end.alias("_end"), F.explode(F.sequence(F.col(first), end, F.lit(chunk_rows).cast("bigint"))).alias("_from"))
+    chunks = df.select(*keep, end.alias("_number_high"), F.explode(F.sequence(F.col(first), end, F.lit(chunk_rows).cast("bigint"))).alias("_chunk_low"))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return _chunk_rows(chunks.repartition(tasks, *keep, "_from"), keep, name, chunk_rows)
+    return _chunk_rows(chunks.repartition(tasks, *keep, "_chunk_low"), keep, name, chunk_rows)
 
 
 def _chunk_rows(chunks: DataFrame, keep: Sequence[str], name: str, chunk_rows: int) -> DataFrame:
-    last = F.least("_end", F.col("_from") + chunk_rows - 1)
-    return chunks.select(*keep, F.explode(F.sequence("_from", last)).alias(name))
+    last = F.least("_number_high", F.col("_chunk_low") + chunk_rows - 1)
+    return chunks.select(*keep, F.explode(F.sequence("_chunk_low", last)).alias(name))
 
 
 def explode_numbers(df: DataFrame, first: Column, last: Column, name: str, chunk_rows: int = 1 << 16) -> DataFrame:
     """Repeat each row for every whole number ``name`` from ``first`` to ``last``; rows with ``last < first`` go.
 
     The numbers are listed a chunk at a time, so a row may stand for billions of them without an array of that size."""
-    rows = df.select("*", first.cast("bigint").alias("_first"), last.cast("bigint").alias("_end")).where("_end >= _first")
-    starts = F.sequence("_first", "_end", F.lit(chunk_rows).cast("bigint"))
-    return _chunk_rows(rows.select(*df.columns, "_end", F.explode(starts).alias("_from")), df.columns, name, chunk_rows)
+    rows = df.select("*", first.cast("bigint").alias("_number_low"), last.cast("bigint").alias("_number_high")).where("_number_high >= _number_low")
+    starts = F.sequence("_number_low", "_number_high", F.lit(chunk_rows).cast("bigint"))
+    return _chunk_rows(rows.select(*df.columns, "_number_high", F.explode(starts).alias("_chunk_low")), df.columns, name, chunk_rows)
 
 
 def forward_frame_sums(

@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 from eventtally.functions.timeparse import day_of_minute, minute_key_text
 from eventtally.operators import activity as act
 from eventtally.session import fresh_path
-from eventtally.sources.paths import child_dirs, committed
+from eventtally.sources.activity_export import read_activity_export
+from eventtally.sources.paths import child_dirs, committed, data_files
+from eventtally.sources.published import publish, published
 from eventtally.sources.sinks import write_csv, write_parquet
 
 MINUTES = "minutes"
@@ -64,7 +66,6 @@ def activity_peak_report(spark: SparkSession, totals_path: str, out_path: str) -
     return out_path
 
 
-PUBLISHED = "_published"
 RUNS = "runs"
 
 
@@ -81,20 +82,13 @@ def run_activity_pipeline(activity: DataFrame, out_dir: str, run_id: str | None
     paths = activity_counts_job(activity, root)
     activity_average_report(spark, paths[TOTALS], f"{root}/{AVERAGES}")
     activity_peak_report(spark, paths[TOTALS], f"{root}/{PEAK}")
-    marker = spark.createDataFrame(
-        [(run_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "run_id string, published_at timestamp_ntz"
-    )
-    marker.coalesce(1).write.mode("errorifexists").json(f"{out_dir}/{PUBLISHED}/{uuid.uuid4().hex}")
+    publish(spark, out_dir, run_id)
     return root
 
 
 def current_run(spark: SparkSession, out_dir: str) -> str:
     """Folder of the last published pipeline run under ``out_dir``."""
-    markers = spark.read.schema("run_id string, published_at timestamp_ntz").json(f"{out_dir}/{PUBLISHED}/*")
-    latest = markers.orderBy(F.col("published_at").desc(), F.col("run_id").desc()).first()
-    if latest is None:
-        raise FileNotFoundError(f"no published run under {out_dir}")
-    return f"{out_dir}/{RUNS}/{latest['run_id']}"
+    return f"{out_dir}/{RUNS}/{published(spark, out_dir)}"
 
 
 def read_csv_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -184,6 +178,29 @@ def latest_minute_counts(spark: SparkSession, root: str) -> DataFrame | None:
     )
 
 
+def _stored_version(spark: SparkSession, root: str) -> tuple[int, DataFrame, DataFrame]:
+    """Number, applied files and minute counts of the last committed version; 0 and empty tables before the first."""
+    versions = _committed_versions(spark, root)
+    if versions:
+        number, previous = versions[-1]
+        return number, spark.read.parquet(f"{previous}/applied"), spark.read.parquet(f"{previous}/minutes")
+    minutes = spark.createDataFrame([], f"minute bigint, {act.OPENS} bigint, {act.CLOSES} bigint")
+    return 0, spark.createDataFrame([], "source_file string"), minutes
+
+
+def _add_version(root: str, number: int, fresh: DataFrame, stored: DataFrame, applied: DataFrame) -> str:
+    """Write the next version: ``stored`` counts with those of ``fresh`` rows added, then the ``applied`` files."""
+    merged = (
+        stored.unionByName(act.minute_counts_numeric(fresh))
+        .groupBy("minute")
+        .agg(F.sum(act.OPENS).cast("bigint").alias(act.OPENS), F.sum(act.CLOSES).cast("bigint").alias(act.CLOSES))
+    )
+    target = f"{root}/{_VERSION_PREFIX}{number:06d}-{uuid.uuid4().hex[:8]}"
+    write_parquet(merged, f"{target}/minutes")
+    applied.coalesce(1).write.mode("overwrite").parquet(f"{target}/applied")
+    return target
+
+
 def merge_landing_files(activity: DataFrame, root: str) -> str | None:
     """Fold the activity rows of landing files not yet applied into the stored per-minute table.
 
@@ -191,29 +208,35 @@ def merge_landing_files(activity: DataFrame, root: str) -> str | None:
     ``applied`` (every source file folded in so far), written in that order. A version counts only once
     ``applied`` is complete, so a stop at any point leaves the previous version in force and a rerun
     applies the same files again to it: nothing is lost or counted twice. Files already applied are
-    skipped. Returns the new version folder, or None when there was nothing new."""
-    spark = activity.sparkSession
-    versions = _committed_versions(spark, root)
-    if versions:
-        number, previous = versions[-1]
-        applied = spark.read.parquet(f"{previous}/applied")
-        stored = spark.read.parquet(f"{previous}/minutes")
-    else:
-        number = 0
-        applied = spark.createDataFrame([], "source_file string")
-        stored = spark.createDataFrame([], f"minute bigint, {act.OPENS} bigint, {act.CLOSES} bigint")
+    skipped. Returns the new version folder, or None when there was nothing new.
 
+    The new files are found among all rows of ``activity``; :func:`merge_landing_folder` finds them by name instead."""
+    number, applied, stored = _stored_version(activity.sparkSession, root)
     fresh = activity.join(applied, "source_file", "left_anti")
     new_files = fresh.select("source_file").distinct()
     if new_files.isEmpty():
         return None
-    delta = act.minute_counts_numeric(fresh)
-    merged = (
-        stored.unionByName(delta)
-        .groupBy("minute")
-        .agg(F.sum(act.OPENS).cast("bigint").alias(act.OPENS), F.sum(act.CLOSES).cast("bigint").alias(act.CLOSES))
-    )
-    target = f"{root}/{_VERSION_PREFIX}{number + 1:06d}-{uuid.uuid4().hex[:8]}"
-    write_parquet(merged, f"{target}/minutes")
-    applied.unionByName(new_files).coalesce(1).write.mode("overwrite").parquet(f"{target}/applied")
-    return target
+    return _add_version(root, number + 1, fresh, stored, applied.unionByName(new_files))
+
+
+def new_landing_files(spark: SparkSession, landing_dir: str, root: str) -> list[str]:
+    """Paths of the files at any depth under ``landing_dir`` that the table at ``root`` does not hold yet."""
+    applied = {row["source_file"] for row in _stored_version(spark, root)[1].collect()}
+    return [path for path in data_files(spark, landing_dir) if path not in applied]
+
+
+def merge_landing_folder(spark: SparkSession, landing_dir: str, root: str) -> str | None:
+    """Fold the new files of a landing folder into the per-minute table, as :func:`merge_landing_files` does.
+
+    The folder is listed first and compared with the names of the files already applied, so a run opens new files only,
+    whatever has piled up. Files are Parquet if their names end in ``.parquet``, else header CSV. A file must keep
+    its path and be complete when it appears. Use one of the two functions for a table, not both."""
+    files = new_landing_files(spark, landing_dir, root)
+    if not files:
+        return None
+    number, applied, stored = _stored_version(spark, root)
+    by_format = [[f for f in files if f.endswith(".parquet") is parquet] for parquet in (True, False)]
+    parts = [read_activity_export(spark, *group).select("time", "action") for group in by_format if group]
+    fresh = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    names = spark.createDataFrame([(f,) for f in files], "source_file string")
+    return _add_version(root, number + 1, fresh, stored, applied.unionByName(names))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventtally.operators import activity as act
-from eventtally.operators import quality, sketches
+from eventtally.operators import quality, sessions, sketches
 from eventtally.session import fresh_path
 from eventtally.sources.tables import ACTIVITY_LOG, read_table
 
@@ -155,3 +155,31 @@ def minute_counts_without_automated_clients(spark: SparkSession, data_dir: str)
 def user_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opens and closes per user and minute."""
     return act.user_minute_counts(_activity(spark, data_dir, "time", "action", "user_id"))
+
+
+def activity_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes with at least ten opens and closes and five times the usual number of the hour before."""
+    minutes = act.minute_counts_numeric(_activity(spark, data_dir, "time", "action"))
+    path = fresh_path(spark, "minutes")
+    minutes.write.parquet(path)
+    return act.spike_alerts(spark.read.schema(minutes.schema).parquet(path))
+
+
+def late_file_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, the minutes whose stored counts changed through late rows."""
+    return act.late_corrections(_activity(spark, data_dir, "time", "action", "received_at"))
+
+
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions, separated by more than thirty idle minutes."""
+    return sessions.user_sessions(_activity(spark, data_dir, "time", "action", "user_id"))
+
+
+def concurrent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with a session in progress, minute by minute."""
+    return sessions.concurrent_users(user_sessions(spark, data_dir))
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users who come back one, two or more days later."""
+    return sessions.user_retention(_activity(spark, data_dir, "time", "user_id"))

@@ -159,3 +159,15 @@ def product_click_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new price and tier of every later product version."""
     return cat.price_changes(_catalog(spark, data_dir, "product_id", "price", "updated_at"))
+
+
+def thirty_day_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True click-through rate per product over the thirty calendar days from each date it was shown."""
+    return clk.forward_day_rates(_clicks(spark, data_dir, "product_id", "click", "date"))
+
+
+def price_change_click_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate of repriced products in the thirty days before and after the change."""
+    return clk.price_change_effect(
+        _clicks(spark, data_dir, "product_id", "click", "date"), _catalog(spark, data_dir, "product_id", "price", "updated_at")
+    )

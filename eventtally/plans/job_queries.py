@@ -18,8 +18,9 @@ from eventtally.operators import pairs, quality
 from eventtally.plans import activity_jobs as jobs
 from eventtally.session import fresh_path
 from eventtally.sources.activity_export import read_activity_export
+from eventtally.sources.published import read_replaced, replace_table
 from eventtally.sources.sinks import write_parquet, write_single_csv
-from eventtally.sources.tables import ACTIVITY_LOG, CLICK_LOG, INPUT_TABLES, INT_ARRAYS, read_table, table_path
+from eventtally.sources.tables import ACTIVITY_LOG, CLICK_LOG, INPUT_TABLES, INT_ARRAYS, PRODUCT_CATALOG, read_table, table_path
 
 
 def _export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,6 +194,14 @@ def click_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.where("outcome = 'quarantined'").select("impression_id", "product_id", "click", "date", "reason")
 
 
+def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the stored product table from the catalog and the click log; returns the table in force."""
+    clicks = read_table(spark, data_dir, CLICK_LOG, ["product_id", "click"])
+    table = fresh_path(spark, "product-scorecard")
+    replace_table(clk.product_scorecard(clicks, read_table(spark, data_dir, PRODUCT_CATALOG)), table)
+    return read_replaced(spark, table)
+
+
 def pair_sum_report_job(arrays: DataFrame, out_dir: str, target: int = 3) -> dict[str, str]:
     """Write pair counts per array to ``counts/`` and every matching pair (positions and values) to
     ``matches/`` under ``out_dir``; returns both paths. Counting multiplies value frequencies and never

@@ -25,21 +25,22 @@ ACTIVITY_SCHEMA = StructType(
 )
 
 
-def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_activity_csv(spark: SparkSession, *paths: str, line_breaks: bool = True) -> DataFrame:
     """Read a header CSV export with the all-text schema.
 
     The header must name exactly the declared columns (``enforceSchema=false``), and a malformed record
     fails the read (``FAILFAST``) instead of silently becoming nulls. White space inside values is kept, line
-    breaks in quoted values too; so a file is read by one task, and large exports should come in many files."""
+    breaks in quoted values too; so a file is read by one task, and large exports should come in many files.
+    For exports known to hold no line breaks inside values, ``line_breaks=False`` lets many tasks share a file."""
     return (
         spark.read.schema(ACTIVITY_TEXT_SCHEMA)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+        .option("multiLine", str(line_breaks).lower())
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+        .csv(list(paths))
     )
 
 
@@ -55,15 +56,16 @@ def typed_activity(text_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_activity_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read an activity export with the declared all-text schema, from header CSV or from Parquet.
+def read_activity_export(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read an activity export with the declared all-text schema, from header CSV or from Parquet; all ``paths`` are of
+    one kind.
 
     Parquet carries its own types; its columns are checked against the declared names (a missing column
     fails the read) and cast to text, so both formats enter the jobs identically."""
-    if not path.rstrip("/").endswith(".parquet"):
-        return read_activity_csv(spark, path)
-    df = spark.read.parquet(path)
+    if not paths[0].rstrip("/").endswith(".parquet"):
+        return read_activity_csv(spark, *paths)
+    df = spark.read.parquet(*paths)
     missing = [c for c in ACTIVITY_COLUMNS if c not in df.columns]
     if missing:
-        raise ValueError(f"activity export at {path} lacks columns {missing}")
+        raise ValueError(f"activity export at {paths[0]} lacks columns {missing}")
     return df.select(*[F.col(c).cast("string").alias(c) for c in ACTIVITY_COLUMNS])

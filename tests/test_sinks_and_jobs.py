@@ -117,6 +117,45 @@ def test_incremental_merge_skips_applied_files(spark):
     assert sorted(jobs.latest_minute_counts(spark, root).collect()) == expected
 
 
+def test_landing_folder_is_merged_by_file_name(spark, tmp_path):
+    # Made-up landing files: one CSV and one Parquet file, then another folder, then nothing new.
+    header = "event_id,time,action,user_id,received_at,source_file\n"
+    row = "1,2024-03-01 10:00:0{},{},7,2024-03-01T10:00:05,a.csv\n"
+    landing, root = tmp_path / "landing", str(tmp_path / "versions")
+    assert jobs.merge_landing_folder(spark, str(landing), root) is None
+    (landing / "eu").mkdir(parents=True)
+    (landing / "eu" / "a.csv").write_text(header + row.format(1, "open") + row.format(2, "close"))
+    (landing / "eu" / "_half.csv").write_text("being written")
+    rows = read_activity_csv(spark, str(landing / "eu" / "a.csv"))
+    rows.coalesce(1).write.parquet(str(landing / "us"))
+    assert jobs.merge_landing_folder(spark, str(landing), root) is not None
+    counts = lambda: [tuple(r) for r in jobs.latest_minute_counts(spark, root).collect()]
+    assert counts() == [("202403011000", 2, 2)]
+    (landing / "eu" / "b b.csv").write_text(header + row.format(3, "Open"))
+    (new,) = jobs.new_landing_files(spark, str(landing), root)
+    assert new.endswith("b b.csv")
+    # A file that was applied is not opened again: spoiling it goes unnoticed.
+    (landing / "eu" / "a.csv").write_text("spoiled")
+    jobs.merge_landing_folder(spark, str(landing), root)
+    assert counts() == [("202403011000", 3, 2)]
+    assert jobs.merge_landing_folder(spark, str(landing), root) is None
+
+
+def test_a_stopped_job_leaves_the_old_table_readable(spark, tmp_path):
+    from eventtally.sources.published import read_replaced, replace_table
+
+    root = str(tmp_path / "table")
+    with pytest.raises(Exception):
+        read_replaced(spark, root)
+    replace_table(spark.range(3), root)
+    failing = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception):
+        replace_table(failing, root)
+    assert read_replaced(spark, root).count() == 3
+    replace_table(read_replaced(spark, root).withColumn("id", F.col("id") + 1), root)
+    assert sorted(r[0] for r in read_replaced(spark, root).collect()) == [1, 2, 3]
+
+
 def test_csv_export_schema_is_enforced(spark, tmp_path):
     # Made-up export files: one with the declared header, one with a renamed column.
     good = tmp_path / "good.csv"
