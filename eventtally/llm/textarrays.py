@@ -15,6 +15,7 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 21
 CHUNK_TEXTS = 1 << 15
 _HASH_BYTES = 1 << 18
+_BLOCK = 256
 _STEP = 0x9E3779B97F4A7C15
 _SOLID = np.ones(256, bool)
 _SOLID[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
@@ -85,6 +86,28 @@ def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
     """A 64-bit hash of each span of bytes; ``fold_case`` takes A-Z as a-z. ``starts`` must ascend.
 
+    Spans of more than ``_BLOCK`` bytes are hashed block by block, and the blocks' hashes are mixed with their numbers
+    before they are added up: sums of powers alone cancel out in long spans that repeat a pattern at every scale.
+    """
+    out = _block_hashes(data, starts, np.minimum(ends, starts + _BLOCK), fold_case)
+    long = np.flatnonzero(ends - starts > _BLOCK)
+    if len(long):
+        low, high = starts[long], ends[long]
+        blocks = -(-(high - low) // _BLOCK)
+        first, span = np.cumsum(blocks) - blocks, np.repeat(np.arange(len(long)), blocks)
+        number = np.arange(len(span)) - first[span]
+        begins = low[span] + number * _BLOCK
+        order = np.argsort(begins, kind="stable")
+        hashes = np.empty(len(span), np.uint64)
+        hashes[order] = _block_hashes(data, begins[order], np.minimum(begins + _BLOCK, high[span])[order], fold_case)
+        hashes = mix(hashes + number.astype(np.uint64) * np.uint64(_STEP))
+        out[long] = mix(np.add.reduceat(hashes, first) + (high - low).astype(np.uint64))
+    return out
+
+
+def _block_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+    """Hashes of spans of at most ``_BLOCK`` bytes.
+
     A span's value is the difference of two running sums of byte values times powers of an odd number, moved
     back to power 0. So the cost does not depend on how many spans overlap.
     """
@@ -93,7 +116,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
         base = int(starts[done])
         upto = max(done + 1, int(np.searchsorted(starts, base + _HASH_BYTES)))
         size = int(ends[done:upto].max()) - base
-        up, down = _powers(max(2 * _HASH_BYTES, 1 << size.bit_length()))
+        up, down = _powers(2 * _HASH_BYTES)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(table[data[base : base + size]] * up[:size], out=sums[1:])
         s, e = starts[done:upto] - base, ends[done:upto] - base
