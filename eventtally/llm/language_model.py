@@ -54,39 +54,55 @@ def _totals(of: np.ndarray, flags: tuple[np.ndarray, np.ndarray], count: int) ->
     return [np.bincount(of[flag], minlength=count) for flag in flags]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers as the lowest byte of each, then the second of each, and so on, as many as the largest has.
+
+    Most are small, so the higher bytes are long runs of zeros that the compression of shuffled data takes out."""
+    width = max(1, -(-int(numbers.max(initial=0)).bit_length() // 8))
+    planes = numbers.astype("<u8").reshape(-1, 1).view(np.uint8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The numbers in each row of a column of :func:`_packed` ones."""
+    rows = []
+    for value in column.to_pylist():
+        planes = np.frombuffer(value, np.uint8, offset=1).reshape(value[0], -1)
+        numbers = np.zeros((planes.shape[1], 8), np.uint8)
+        numbers[:, : value[0]] = planes.T
+        rows.append(numbers.view("<u8").ravel().astype(np.int64))
+    return rows
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *_unpacked(column)])
+
+
 def _question(block: int, shard_bits: int, keys: np.ndarray, totals: list[np.ndarray], seen=None, size: int = 0, distinct: int = 0) -> pa.Table:
-    """One row per shard. The top bits of a hash are the shard, the next 48 are sent."""
+    """One row per shard. The top bits of a hash are the shard; of the next 48, the steps between keys are sent."""
     shards = 1 << shard_bits
     cuts = np.append(np.searchsorted(keys >> np.uint64(64 - shard_bits) if shard_bits else np.zeros(len(keys)), np.arange(shards)), len(keys))
     short = (keys << np.uint64(shard_bits)) >> np.uint64(16)
-    parts = np.empty((len(keys), 3), "<u2")
-    for i in range(3):
-        parts[:, i] = (short >> np.uint64(16 * i)).astype(np.uint16)
     columns = {n: [] for n in ("keys", "train", "tuning", "seen")}
     for a, b in zip(cuts, cuts[1:]):
-        columns["keys"].append(parts[a:b].tobytes())
-        columns["train"].append(totals[0][a:b].astype("<u4").tobytes())
-        columns["tuning"].append(totals[1][a:b].astype("<u4").tobytes())
-        columns["seen"].append(b"" if seen is None else seen[a:b][totals[1][a:b] > 0].astype("<i8").tobytes())
+        columns["keys"].append(_packed(np.diff(short[a:b], prepend=np.uint64(0))))
+        columns["train"].append(_packed(totals[0][a:b]))
+        columns["tuning"].append(_packed(totals[1][a:b]))
+        columns["seen"].append(_packed(np.empty(0, np.int64) if seen is None else seen[a:b][totals[1][a:b] > 0].ravel()))
     fixed = {"shard": pa.array(range(shards), pa.int32()), "block": [block] * shards}
     return pa.table(fixed | {n: pa.array(v, pa.binary()) for n, v in columns.items()} | {"size": [size] * shards, "distinct": [distinct] * shards})
 
 
-def _joined(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys of a shard, the place of every asked key among them, both totals, and the cuts between rows."""
-    parts = _joined(table["keys"], "<u2").reshape(-1, 3).astype(np.uint64)
-    keys, place = np.unique(parts[:, 0] | parts[:, 1] << np.uint64(16) | parts[:, 2] << np.uint64(32), return_inverse=True)
-    train, tuning = (np.bincount(place, _joined(table[n], "<u4"), len(keys)).astype(np.int64) for n in ("train", "tuning"))
-    cuts = np.cumsum([0, *(len(k) // 6 for k in table["keys"].to_pylist())])
-    return keys, place, train, tuning, cuts
+    asked = [np.cumsum(steps) for steps in _unpacked(table["keys"])]
+    keys, place = np.unique(np.concatenate(asked), return_inverse=True)
+    train, tuning = (np.bincount(place, _numbers(table[n]), len(keys)).astype(np.int64) for n in ("train", "tuning"))
+    return keys, place, train, tuning, np.cumsum([0, *map(len, asked)])
 
 
 def _answer(table: pa.Table, kind: int, place, train, tuning, cuts, size=0, tuned=0, distinct=0, weights=b"") -> pa.Table:
-    slices = lambda x: pa.array([x[place[a:b]].astype("<i8").tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+    slices = lambda x: pa.array([_packed(x[place[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary())
     n = table.num_rows
     return pa.table({
         "kind": pa.array([kind] * n, pa.int32()), "block": table["block"], "shard": table["shard"], "train": slices(train),
@@ -148,7 +164,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
     def count_words(table: pa.Table) -> pa.Table:
         keys, place, train, tuning, cuts = _summed(table)
         start = (START << bits & (1 << 64) - 1) >> 16 if table["shard"][0].as_py() == START >> 64 - bits else -1
-        word = np.ones(len(keys), bool) if start < 0 else keys != np.uint64(start)
+        word = np.ones(len(keys), bool) if start < 0 else keys != start
         return _answer(table, 1, place, train, tuning, cuts, int(train[word].sum()), int(tuning[word].sum()), int((train[word] > 0).sum()))
 
     def told(answers: pa.Table, kind: int) -> pa.Table:
@@ -160,7 +176,7 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         token, row, words, place = words_of(table)
         answers = told(answers, 1)
         size, distinct = sum(answers["size"].to_pylist()) - sum(answers["tuned"].to_pylist()), sum(answers["distinct"].to_pylist())
-        known = _joined(answers["train"], "<i8") - _joined(answers["tuning"], "<i8")
+        known = _numbers(answers["train"]) - _numbers(answers["tuning"])
         before, pair = _pairs(token, row)
         pairs, example, of = np.unique(pair, return_index=True, return_inverse=True)
         context, word = known[np.searchsorted(words, before[example])], known[place[example]]
@@ -169,9 +185,9 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
 
     def count_pairs(table: pa.Table) -> pa.Table:
         _, place, train, tuning, cuts = _summed(table)
-        times = _joined(table["tuning"], "<u4")
+        times = _numbers(table["tuning"])
         held = np.flatnonzero(times)
-        context, word = _joined(table["seen"], "<i8").reshape(-1, 2).T
+        context, word = _numbers(table["seen"]).reshape(-1, 2).T
         estimates = _estimates((train - tuning)[place[held]], context, word, table["size"][0].as_py(), table["distinct"][0].as_py())
         weights = learned_weights(estimates, _bucket(context), times[held])
         return _answer(table, 2, place, train, tuning, cuts, weights=weights.astype("<f8").tobytes())
@@ -180,12 +196,12 @@ def score_texts(docs: DataFrame, train: Column, key: str = "doc_id", text: str =
         token, row, words, place = words_of(table)
         known, pairs = told(answers, 1), told(answers, 2)
         size, distinct = sum(known["size"].to_pylist()), sum(known["distinct"].to_pylist())
-        count = _joined(known["train"], "<i8")
+        count = _numbers(known["train"])
         before, pair = _pairs(token, row)
         word, context = count[place[: len(token)]], count[np.searchsorted(words, before)]
-        together = _joined(pairs["train"], "<i8")[np.unique(pair, return_inverse=True)[1]]
+        together = _numbers(pairs["train"])[np.unique(pair, return_inverse=True)[1]]
         # Where nothing was held out, the last estimates carry the text.
-        weights = _joined(pairs["weights"], "<f8").reshape(-1, _BUCKETS, 3).sum(axis=0) + [0, 0.5, 0.5]
+        weights = np.frombuffer(b"".join(pairs["weights"].to_pylist())).reshape(-1, _BUCKETS, 3).sum(axis=0) + [0, 0.5, 0.5]
         weights[0, 0] = 0
         share = weights / weights.sum(axis=1, keepdims=True)
         chance = (share[_bucket(context)] * _estimates(together, context, word, size, distinct)).sum(axis=1)
