@@ -98,6 +98,8 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.cut_repeats(_table(spark, folder, "documents"), length=400).select(
         "doc_id", (F.octet_length("kept") + span_bytes).cast("long").alias("n_bytes"), span_bytes.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        # A cut may part the bytes of a character; such bytes are replaced here, not in the checksum.
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
