@@ -112,8 +112,8 @@ def _links_between(percent: int):
     """For two parts of a bucket: the pairs of components that a link between their documents joins."""
 
     def join(table: pa.Table) -> pa.Table:
-        component, main, part = (table[n].to_numpy() for n in ("component", "main", "part"))
-        left = np.flatnonzero((component != main) & (part == table["left_part"][0].as_py()))
+        component, part, outside = (table[n].to_numpy() for n in ("component", "part", "outside"))
+        left = np.flatnonzero(outside == table["left_part"][0].as_py())
         right = np.flatnonzero(part == table["right_part"][0].as_py())
         sets = table["shingles"].combine_chunks()
         sets = pa.concat_arrays(sets.chunks) if isinstance(sets, pa.ChunkedArray) else sets
@@ -137,6 +137,30 @@ def _links_between(percent: int):
     return join
 
 
+def _meetings(placed: DataFrame, part_rows: int = _PART_ROWS) -> DataFrame:
+    """Where the documents of buckets with several components meet, so that every one outside a bucket's largest
+    component is compared with all others there.
+
+    ``placed`` has ``bucket``, ``id`` and ``component``. All documents of a bucket are dealt into parts, numbered ``part``, and those
+    outside the largest component also into parts of their own, numbered ``outside`` (-1 for the others). Each of the
+    ``meetings`` joins a part of outsiders with a part of all. So a large bucket with few outsiders is copied once."""
+    counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    parts = lambda rows: F.ceil(rows / part_rows).cast("int")
+    split = counts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"),
+        parts(F.sum("n")).alias("parts"), parts(F.sum("n") - F.max("n")).alias("outside_parts"),
+    ).where("components > 1")
+    dealt = placed.join(split, "bucket").withColumns({
+        "part": F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"),
+        "outside": F.when(F.col("component") == F.col("main"), -1).otherwise(F.pmod(F.xxhash64("id"), F.col("outside_parts"))).cast("int"),
+    })
+    numbers = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    meeting = lambda left, right: F.struct(left.alias("left_part"), right.alias("right_part"))
+    as_outsider = F.when(F.col("outside") >= 0, F.transform(numbers("parts"), lambda i: meeting(F.col("outside"), i))).otherwise(F.array())
+    as_any = F.transform(numbers("outside_parts"), lambda i: meeting(i, F.col("part")))
+    return dealt.select("bucket", "id", "component", "part", "outside", F.array_distinct(F.concat(as_outsider, as_any)).alias("meetings"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -172,16 +196,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
 
     found = connected_components(links)
     placed = crowded.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
-    counts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-    split = counts.groupBy("bucket").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    sizes = counts.groupBy("bucket").agg(F.ceil(F.sum("n") / _PART_ROWS).cast("int").alias("parts"))
-    mixed = placed.join(split.drop("parts"), "bucket").join(sizes, "bucket").join(sets, "id")
-    part, every = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
-    meetings = F.array_distinct(F.concat(
-        F.when(F.col("component") != F.col("main"), F.transform(every, lambda i: F.struct(F.col("part").alias("left_part"), i.alias("right_part")))).otherwise(F.array()),
-        F.transform(every, lambda i: F.struct(i.alias("left_part"), F.col("part").alias("right_part"))),
-    ))
-    met = mixed.withColumn("part", part).withColumn("at", F.explode(meetings)).select("bucket", "component", "main", "part", "shingles", "at.*")
+    met = _meetings(placed).join(sets, "id").withColumn("at", F.explode("meetings")).select("bucket", "component", "part", "outside", "shingles", "at.*")
     more = stored(met.groupBy("bucket", "left_part", "right_part").applyInArrow(_links_between(percent), "a long, b long"), "links")
 
     components = connected_components(links.union(more))

@@ -60,6 +60,19 @@ def _groups(ids, linked) -> dict[int, int]:
     return found
 
 
+def test_few_outsiders_do_not_multiply_a_large_bucket(spark):
+    # 5,000 documents of one component and two others share a bucket; a second bucket has one component only.
+    placed = spark.range(5_000).selectExpr("7L as bucket", "id", "0L as component").union(spark.range(9).selectExpr("8L", "id", "0L"))
+    placed = placed.union(spark.createDataFrame([(7, 9_001, 9_001), (7, 9_002, 9_002)], "bucket long, id long, component long"))
+    met = minhash._meetings(placed, part_rows=100).selectExpr("id", "outside", "part", "explode(meetings) as at").collect()
+    assert len(met) <= 5_002 + 2 * 51 and {r["outside"] for r in met if r["id"] < 5_000} == {-1}
+    there = {}
+    for r in met:
+        there.setdefault(tuple(r["at"]), []).append(r)
+    pairs = {(a["id"], b["id"]) for (left, right), rows in there.items() for a in rows if a["outside"] == left for b in rows if b["part"] == right}
+    assert pairs == {(a, b) for a in (9_001, 9_002) for b in [*range(5_000), 9_001, 9_002]}
+
+
 def test_near_duplicates_match_all_pairs(docs, empty):
     sets = {}
     for i, text in enumerate(_texts()):
