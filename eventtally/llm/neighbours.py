@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventtally.llm.tables import unused
+from eventtally.operators.ordinal import id_range
 
 #: Most ranges that the ids are cut into. The cuts travel with every task: half a megabyte at this number.
 MOST_RANGES = 1 << 16
@@ -28,12 +29,8 @@ def with_next(df: DataFrame, key: str, columns: Sequence[str], name: str, range_
     lowest, cuts = found[0], sorted(set(found[1] or []) - {found[0]})
 
     number, wraps, place = (unused(df, c) for c in ("_range", "_wraps", "_place"))
-    low = F.lit(0)
-    for half in (1 << k for k in reversed(range(len(cuts).bit_length()))):
-        cut = F.get(F.lit(cuts), low + (half - 1))
-        low = F.when(cut <= F.col(key), low + half).otherwise(low)
     place_of = lambda at, after: F.struct(at.cast("int").alias("at"), F.lit(after).alias("after"))
-    numbered = df.withColumn(number, low if cuts else F.lit(0))
+    numbered = df.withColumn(number, id_range(key, cuts))
     own, before = place_of(F.col(number), 0), place_of(F.col(number) - 1, 1)
     again = place_of(F.lit(len(cuts)), 2)
     places = F.when(F.col(key) == F.lit(lowest), F.array(own, again)).otherwise(F.array(own))
