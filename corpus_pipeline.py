@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventtally.llm import minhash, mixing, packing, repeats, toxicity
-from eventtally.llm.tables import stored, word_count
+from eventtally.llm.tables import stored, unused, word_count
 
 #: Toxicity from which a document is rejected.
 TOXIC = 0.7
@@ -22,7 +22,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Drop the documents that a classifier, trained on the corpus's labels, finds toxic."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = toxicity.fit_labelled(docs, labels)
-    return toxicity.score_toxicity(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).select(docs.columns)
+    score = unused(docs, "_toxicity")
+    return toxicity.score_toxicity(docs, model, name=score).where(F.col(score) < TOXIC).select(docs.columns)
 
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
@@ -43,19 +44,20 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the passages that occur more than once in the corpus. Documents stay, if with less text."""
     # Different texts may share an id, so rows are told apart by both.
-    keyed = docs.withColumn("_row", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
-    cut = repeats.cut_repeats(keyed, length=PASSAGE, key="_row", whole_characters=True).where(F.size("removed") > 0)
-    shorter = cut.select(F.col("doc_id").alias("_row"), F.col("kept").cast("string").alias("_shorter")).dropDuplicates(["_row"])
-    text = F.coalesce("_shorter", "text")
-    return keyed.join(shorter, "_row", "left").withColumns(
-        {"text": text, "n_chars": F.when(F.col("_shorter").isNull(), F.col("n_chars")).otherwise(F.char_length("_shorter"))}
+    row, left = unused(docs, "_row"), unused(docs, "_shorter")
+    keyed = docs.withColumn(row, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    cut = repeats.cut_repeats(keyed, length=PASSAGE, key=row, whole_characters=True).where(F.size("removed") > 0)
+    shorter = cut.select(F.col("doc_id").alias(row), F.col("kept").cast("string").alias(left)).dropDuplicates([row])
+    return keyed.join(shorter, row, "left").withColumns(
+        {"text": F.coalesce(left, "text"), "n_chars": F.when(F.col(left).isNull(), F.col("n_chars")).otherwise(F.char_length(left))}
     ).select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin documents so that sources weigh 5, 2 and 1 in turn and make one and a half times the corpus."""
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    return mixing.mixed_by_cycle(sized, F.col("_words"), (5.0, 2.0, 1.0), share=1.5, most_repeats=2).select(docs.columns)
+    # The mix adds columns of its own, so the document travels as one.
+    whole = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"), F.struct(*docs.columns).alias("document"))
+    return mixing.mixed_by_cycle(whole, F.col("words"), (5.0, 2.0, 1.0), share=1.5, most_repeats=2).select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
