@@ -89,7 +89,7 @@ def test_near_duplicates_match_all_pairs(docs, empty):
 def test_remaining_links_of_a_bucket_are_found():
     """Three documents in two components, of which one pair has 9 of 10 shingles in common."""
     table = pa.table({
-        "component": [1, 1, 7], "main": [1, 1, 1], "part": pa.array([0, 0, 0], pa.int32()),
+        "component": [1, 1, 7], "part": pa.array([0, 0, 0], pa.int32()), "outside": pa.array([-1, -1, 0], pa.int32()),
         "shingles": [list(range(10)), list(range(50, 60)), list(range(1, 10))], "left_part": [0] * 3, "right_part": [0] * 3,
     })
     assert minhash._links_between(85)(table).to_pylist() == [{"a": 7, "b": 1}]
