@@ -8,6 +8,7 @@ texts are cut there, every piece not seen before goes through the tokenizer, and
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -106,7 +107,12 @@ class Encoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
-    """The worker's encoder for a tokenizer file, kept from task to task."""
+    """The worker's encoder for a tokenizer file, kept from task to task.
+
+    Spark runs one worker per core already, so the tokenizer starts no threads of its own unless
+    ``TOKENIZERS_PARALLELISM`` is set.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
 
 
