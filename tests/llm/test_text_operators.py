@@ -110,6 +110,16 @@ def test_linked_vectors_match_all_pairs(spark, cells):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (times[i], groups[i]) for i, _, _ in rows}
 
 
+def test_vectors_in_all_directions_meet_few_times(spark, monkeypatch):
+    """No cell can be ruled out for vectors that point anywhere; even so, each meets every part of the cells once."""
+    draw = np.random.default_rng(4).normal(size=(3000, 64))
+    vectors = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(draw)], "vec_id long, embedding array<float>, label int")
+    # In place of links, the rows that each task is given are counted, all for vector 0.
+    monkeypatch.setattr(vector_links, "_links_within", lambda _: lambda rows: pa.table({"id": [0], "links": [len(rows)], "peer": [0]}))
+    found = vector_links.linked_vectors(vectors, 0.93, cell_rows=500, part_rows=500)
+    assert 3000 <= found.where("vec_id = 0").first().n_links <= 3000 * 20
+
+
 @pytest.mark.parametrize("length", [40, 200])
 def test_cut_repeats_match_every_window(docs, empty, length):
     texts = {i: (t or "").encode() for i, t in enumerate(_texts())}
