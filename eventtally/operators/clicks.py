@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.tiers import price_tier
 from eventtally.operators.catalog import current_catalog, price_changes
-from eventtally.operators.ordinal import expand_weighted, explode_numbers, forward_frame_sums, id_cuts, id_range, with_ordinal
+from eventtally.operators.ordinal import expand_weighted, explode_numbers, forward_frame_sums, grouped_in_small_tasks, id_cuts, id_range, with_ordinal
 from eventtally.operators.quality import click_quarantine_reason
 
 BLOCK_ROWS = 30
@@ -64,7 +64,7 @@ def numbered_impressions(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> D
     (the row number of its first copy in click order); the copies hold ``_first .. _first + _copies - 1``."""
     rows = _known_products(clicks).select("product_id", "impression_id", "date", "click")
     cuts = id_cuts(rows, "impression_id", bucket_rows)
-    distinct = rows.groupBy("product_id", "impression_id", "date", "click").agg(F.count(F.lit(1)).alias("_copies"))
+    distinct = grouped_in_small_tasks(rows, rows.columns, {"_copies": (F.count(F.lit(1)), F.sum)})
     return with_ordinal(
         distinct, click_order(), _click_buckets(cuts), partition_by=["product_id"], name="_first", weight="_copies"
     )

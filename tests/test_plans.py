@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventtally.operators import activity as act
+from eventtally.operators import ordinal
 from eventtally.plans import activity_queries as aq
 from eventtally.plans import click_queries as cq
 from eventtally.plans import pair_queries as pq
-from tests.conftest import data_dir
+from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
 
@@ -57,6 +58,19 @@ def test_click_numbering_never_funnels_rows_into_one_task(spark, where, query):
             assert lines[i + 1].removeprefix("Object").startswith("HashAggregate(keys=[], functions=[partial_")
 
 
+@pytest.mark.parametrize("query, keys", [
+    (cq.click_row_numbers, ("product_id", "impression_id")),
+])
+def test_rows_are_dealt_out_before_nearly_unique_keys_are_grouped(spark, where, monkeypatch, query, keys):
+    whole = spark_rows(query(spark, where))
+    monkeypatch.setattr(ordinal, "TASK_ROWS", 700, raising=False)
+    dealt = query(spark, where)
+    exchanges = [line for line in plan(dealt).splitlines() if "REPARTITION_BY_NUM" in line and all(k in line for k in keys)]
+    # Once apart by origin, once to merge.
+    assert {"_origin" in line for line in exchanges} == {True, False}
+    assert_same_rows(spark_rows(dealt), whole)
+
+
 def test_top_blocks_number_only_the_merged_top_rows(spark, where):
     lines = [line.strip(" +-:") for line in plan(cq.top_ctr_blocks(spark, where)).splitlines()]
     unpartitioned = [i for i, line in enumerate(lines) if line.startswith("Window [row_number() windowspecdefinition(click")]
