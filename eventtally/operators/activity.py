@@ -22,7 +22,7 @@ from eventtally.functions.timeparse import (
     parse_event_time,
     period_start,
 )
-from eventtally.operators.ordinal import forward_frame_sums, with_ordinal
+from eventtally.operators.ordinal import forward_frame_sums, grouped_in_small_tasks, with_ordinal
 
 OPEN = "open"
 CLOSE = "close"
@@ -316,13 +316,21 @@ def landing_file_report(
     last receipt time -- a load check for the landing area."""
     ts = parse_event_time(time)
     delay = F.timestamp_diff("MICROSECOND", ts, F.col(received_at))
-    return activity.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("event_id").alias("distinct_events"),
-        F.count_if(ts.isNull()).alias("invalid_time_rows"),
-        F.count_if(delay > F.lit(late_seconds * 1_000_000)).alias("late_rows"),
-        F.min(received_at).alias("first_received"),
-        F.max(received_at).alias("last_received"),
+    checked = activity.select(
+        "source_file", "event_id", F.col(received_at).alias("_received"), ts.isNull().alias("_invalid"),
+        (delay > F.lit(late_seconds * 1_000_000)).alias("_late"),
+    )
+    values = {
+        "rows": (F.count(F.lit(1)), F.sum),
+        "invalid_time_rows": (F.count_if("_invalid"), F.sum),
+        "late_rows": (F.count_if("_late"), F.sum),
+        "first_received": (F.min("_received"), F.min),
+        "last_received": (F.max("_received"), F.max),
+    }
+    per_event = grouped_in_small_tasks(checked, ["source_file", "event_id"], values)
+    merged = {name: merge(name).alias(name) for name, (_, merge) in values.items()}
+    return per_event.groupBy("source_file").agg(
+        merged.pop("rows"), F.count("event_id").alias("distinct_events"), *merged.values()
     )
 
 

@@ -63,6 +63,7 @@ def test_click_numbering_never_funnels_rows_into_one_task(spark, where, query):
     (cq.ctr_blocks, ("product_id", "impression_id")),
     (cq.forward_thirty_row_counts, ("product_id", "impression_id")),
     (cq.top_ctr_blocks, ("product_id", "impression_id")),
+    (aq.landing_file_report, ("source_file", "event_id")),
 ])
 def test_rows_are_dealt_out_before_nearly_unique_keys_are_grouped(spark, where, monkeypatch, query, keys):
     whole = spark_rows(query(spark, where))
