@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 
 from eventtally.functions.tiers import price_tier
 from eventtally.operators.catalog import current_catalog, price_changes
-from eventtally.operators.ordinal import expand_weighted, explode_numbers, forward_frame_sums, grouped_in_small_tasks, id_cuts, id_range, with_ordinal
+from eventtally.operators.ordinal import (
+    dealt_out,
+    expand_weighted,
+    explode_numbers,
+    forward_frame_sums,
+    grouped_in_small_tasks,
+    id_cuts,
+    id_range,
+    small_tasks,
+    with_ordinal,
+)
 from eventtally.operators.quality import click_quarantine_reason
 
 BLOCK_ROWS = 30
@@ -39,11 +49,12 @@ def click_order() -> list[Column]:
 
 def _click_buckets(cuts: list) -> list[tuple[str, Column]]:
     # Order-preserving and never null: the day (nulls last), then ranges of impression ids within it.
-    return [
+    days = [
         ("_date_missing", F.col("date").isNull()),
         ("_date", F.coalesce(F.col("date"), F.lit("1970-01-01").cast("date"))),
-        ("_id_range", id_range("impression_id", cuts)),
     ]
+    # Were all rows in one range, its constant key would keep Spark from seeing that the rows are already dealt out.
+    return [*days, ("_id_range", id_range("impression_id", cuts))] if cuts else days
 
 
 def click_row_numbers(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -55,7 +66,7 @@ def click_row_numbers(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Data
     product-day and a range of impression ids that about ``bucket_rows`` rows of the log have, so
     neither a product holding much of the log nor an impression logged very many times is sorted in one
     task; copies are expanded in chunks that are spread over tasks."""
-    expanded = expand_weighted(numbered_impressions(clicks, bucket_rows), "_first", "_copies", "row_num")
+    expanded = expand_weighted(numbered_impressions(clicks, bucket_rows), "_first", "_copies", "row_num", tasks=small_tasks(clicks))
     return expanded.select("product_id", "row_num", "impression_id", "date", "click")
 
 
@@ -66,7 +77,8 @@ def numbered_impressions(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> D
     cuts = id_cuts(rows, "impression_id", bucket_rows)
     distinct = grouped_in_small_tasks(rows, rows.columns, {"_copies": (F.count(F.lit(1)), F.sum)})
     return with_ordinal(
-        distinct, click_order(), _click_buckets(cuts), partition_by=["product_id"], name="_first", weight="_copies"
+        distinct, click_order(), _click_buckets(cuts), partition_by=["product_id"], name="_first", weight="_copies",
+        tasks=small_tasks(rows),
     )
 
 
@@ -99,7 +111,8 @@ def ctr_blocks(clicks: DataFrame, size: int = BLOCK_ROWS) -> DataFrame:
     high = F.least(first + copies - 1, (F.col("block") + 1) * size)
     inside = high - low + 1
     return (
-        spans.groupBy("product_id", "block")
+        dealt_out(spans, small_tasks(clicks), "product_id", "block")
+        .groupBy("product_id", "block")
         .agg(
             F.max("date").alias("date"),
             F.sum(inside).cast("bigint").alias("impressions"),

@@ -4,6 +4,7 @@ no single-task stage over raw rows and no Python evaluation in relational querie
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,6 +76,19 @@ def test_rows_are_dealt_out_before_nearly_unique_keys_are_grouped(spark, where,
     assert_same_rows(spark_rows(dealt), whole)
 
 
+@pytest.mark.parametrize("query, key", [
+    (cq.click_row_numbers, "_date"),
+    (cq.ctr_blocks, "_date"),
+    (cq.ctr_blocks, "block"),
+])
+def test_click_rows_are_spread_over_more_tasks_as_the_log_grows(spark, where, monkeypatch, query, key):
+    tasks = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.read.parquet(f"{where}/click_log.parquet").where("product_id is not null").count()
+    monkeypatch.setattr(ordinal, "TASK_ROWS", rows // tasks)
+    dealt = re.findall(rf"hashpartitioning\([^()]*\b{key}#[^()]*, (\d+)\)", plan(query(spark, where)))
+    assert dealt and all(int(n) >= tasks for n in dealt)
+
+
 def test_top_blocks_number_only_the_merged_top_rows(spark, where):
     lines = [line.strip(" +-:") for line in plan(cq.top_ctr_blocks(spark, where)).splitlines()]
     unpartitioned = [i for i, line in enumerate(lines) if line.startswith("Window [row_number() windowspecdefinition(click")]
