@@ -133,6 +133,7 @@ def forward_row_counts(clicks: DataFrame, size: int = BLOCK_ROWS, chunk_rows: in
         size,
         partition_by=["product_id"],
         chunk_rows=chunk_rows,
+        tasks=small_tasks(clicks),
     )
     return sums.select(
         "product_id",

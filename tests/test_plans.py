@@ -80,6 +80,8 @@ def test_rows_are_dealt_out_before_nearly_unique_keys_are_grouped(spark, where,
     (cq.click_row_numbers, "_date"),
     (cq.ctr_blocks, "_date"),
     (cq.ctr_blocks, "block"),
+    (cq.forward_thirty_row_counts, "_date"),
+    (cq.forward_thirty_row_counts, "_chunk"),
 ])
 def test_click_rows_are_spread_over_more_tasks_as_the_log_grows(spark, where, monkeypatch, query, key):
     tasks = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
