@@ -80,6 +80,7 @@ def test_rows_are_dealt_out_before_nearly_unique_keys_are_grouped(spark, where,
     (cq.click_row_numbers, "_date"),
     (cq.ctr_blocks, "_date"),
     (cq.ctr_blocks, "block"),
+    (cq.top_ctr_blocks, "block"),
     (cq.forward_thirty_row_counts, "_date"),
     (cq.forward_thirty_row_counts, "_chunk"),
 ])
