@@ -36,6 +36,8 @@ from eventtally.operators.quality import click_quarantine_reason
 BLOCK_ROWS = 30
 # Most rows a numbering bucket should hold; ids are cut at quantiles of the log to match.
 BUCKET_ROWS = 1 << 24
+# Most blocks of one product that are ranked at once.
+RANKED_BLOCKS = 1 << 16
 
 
 def _known_products(clicks: DataFrame) -> DataFrame:
@@ -211,10 +213,18 @@ def top_ctr_blocks(clicks: DataFrame, catalog: DataFrame, k: int = 3, size: int
     ``row_num, product_id, block, click_through_rate, category_id``.
 
     A product's best joined rows come from its own ``k`` best blocks, so only those are kept before the
-    catalog join; the rank filter becomes a per-task group limit ahead of its shuffle."""
-    best = Window.partitionBy("product_id").orderBy(F.col("click_through_rate").desc(), F.col("block").asc())
-    candidates = ctr_blocks(clicks, size).withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k)
-    joined = candidates.drop("_rank").join(catalog.select("product_id", "category_id"), "product_id")
+    catalog join. They are picked from ranges of ``RANKED_BLOCKS`` blocks first, then from the best of each
+    range, so neither a product with very many blocks nor a log with very many products is ranked in one task."""
+    tasks = small_tasks(clicks)
+
+    def best(blocks: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.col("click_through_rate").desc(), F.col("block").asc())
+        ranked = dealt_out(blocks, tasks, *keys).withColumn("_rank", F.row_number().over(order))
+        return ranked.where(F.col("_rank") <= k).drop("_rank")
+
+    ranges = ctr_blocks(clicks, size).withColumn("_range", F.floor(F.col("block") / RANKED_BLOCKS))
+    candidates = best(best(ranges, "product_id", "_range"), "product_id")
+    joined = candidates.join(catalog.select("product_id", "category_id"), "product_id")
     order = [
         F.col("click_through_rate").desc(),
         F.col("product_id").asc(),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventtally.operators import activity as act
-from eventtally.operators import ordinal
+from eventtally.operators import clicks, ordinal
 from eventtally.plans import activity_queries as aq
 from eventtally.plans import click_queries as cq
 from eventtally.plans import pair_queries as pq
@@ -81,6 +81,7 @@ def test_rows_are_dealt_out_before_nearly_unique_keys_are_grouped(spark, where,
     (cq.ctr_blocks, "_date"),
     (cq.ctr_blocks, "block"),
     (cq.top_ctr_blocks, "block"),
+    (cq.top_ctr_blocks, "product_id"),
     (cq.forward_thirty_row_counts, "_date"),
     (cq.forward_thirty_row_counts, "_chunk"),
 ])
@@ -92,6 +93,12 @@ def test_click_rows_are_spread_over_more_tasks_as_the_log_grows(spark, where, mo
     assert dealt and all(int(n) >= tasks for n in dealt)
 
 
+def test_top_blocks_stay_the_same_when_products_span_several_ranges(spark, where, monkeypatch):
+    whole = spark_rows(cq.top_ctr_blocks(spark, where))
+    monkeypatch.setattr(clicks, "RANKED_BLOCKS", 2)
+    assert_same_rows(spark_rows(cq.top_ctr_blocks(spark, where)), whole)
+
+
 def test_top_blocks_number_only_the_merged_top_rows(spark, where):
     lines = [line.strip(" +-:") for line in plan(cq.top_ctr_blocks(spark, where)).splitlines()]
     unpartitioned = [i for i, line in enumerate(lines) if line.startswith("Window [row_number() windowspecdefinition(click")]
