click_row_numbers: expand copies of impressions where they were numbered

Symptom: click_row_numbers wrote 383 MB of shuffle data for a click log of 63 MB (5 million rows).
Evidence: the largest single shuffle, 99 MB, moved every numbered impression to another task only so that copies of one heavily repeated impression could be written by several tasks. Few logs have such an impression.
Fix: the quantiles of the impression ids, already read for the numbering, show whether one id (or a missing id) makes up more than about one in 4,096 rows. Only then are the copies dealt out; otherwise each task expands the copies of the rows it numbered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 775 s, shuffle 6.45 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4825 -> 3183 s, shuffle 41.98 -> 17.31 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 6.47 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 955 -> 771 s, shuffle 6.16 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from eventtally.functions.tiers import price_tier
 from eventtally.operators.catalog import current_catalog, price_changes
 from eventtally.operators.ordinal import (
+    IdSpread,
     dealt_out,
     expand_weighted,
     explode_numbers,
@@ -28,6 +29,7 @@ from eventtally.operators.ordinal import (
     grouped_in_small_tasks,
     id_cuts,
     id_range,
+    id_spread,
     small_tasks,
     with_ordinal,
 )
@@ -67,16 +69,20 @@ def click_row_numbers(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Data
     with their copy counts as weights, and the copies are expanded again. Numbering buckets are a
     product-day and a range of impression ids that about ``bucket_rows`` rows of the log have, so
     neither a product holding much of the log nor an impression logged very many times is sorted in one
-    task; copies are expanded in chunks that are spread over tasks."""
-    expanded = expand_weighted(numbered_impressions(clicks, bucket_rows), "_first", "_copies", "row_num", tasks=small_tasks(clicks))
+    task. If one impression makes up much of the log, copies are expanded in chunks that are spread over tasks;
+    otherwise each task expands those of its buckets."""
+    spread = id_spread(_known_products(clicks), "impression_id")
+    numbered = numbered_impressions(clicks, bucket_rows, spread)
+    expanded = expand_weighted(numbered, "_first", "_copies", "row_num", tasks=small_tasks(clicks), heavy=spread.crowded())
     return expanded.select("product_id", "row_num", "impression_id", "date", "click")
 
 
-def numbered_impressions(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+def numbered_impressions(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS, spread: IdSpread | None = None) -> DataFrame:
     """Distinct click rows with a product, with ``_copies`` (how often each was logged) and ``_first``
-    (the row number of its first copy in click order); the copies hold ``_first .. _first + _copies - 1``."""
+    (the row number of its first copy in click order); the copies hold ``_first .. _first + _copies - 1``.
+    ``spread`` is that of the impression ids, if known."""
     rows = _known_products(clicks).select("product_id", "impression_id", "date", "click")
-    cuts = id_cuts(rows, "impression_id", bucket_rows)
+    cuts = id_cuts(rows, "impression_id", bucket_rows, spread)
     distinct = grouped_in_small_tasks(rows, rows.columns, {"_copies": (F.count(F.lit(1)), F.sum)})
     return with_ordinal(
         distinct, click_order(), _click_buckets(cuts), partition_by=["product_id"], name="_first", weight="_copies",

@@ -12,6 +12,7 @@ Rows that stand for several identical rows carry a weight and are expanded after
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,16 +106,37 @@ def grouped_in_small_tasks(df: DataFrame, keys: Sequence[str], values: dict[str,
     return dealt.groupBy(*keys, "_origin").agg(*first).repartition(tasks, *keys).groupBy(*keys).agg(*merged)
 
 
-def id_cuts(rows: DataFrame, column: str, range_rows: int) -> list:
-    """Ascending ids that cut ``rows`` into ranges of about ``range_rows`` rows each.
+class IdSpread(NamedTuple):
+    """How the ids of a table are spread: ``MOST_RANGES`` - 1 evenly spaced quantiles, and its rows with and without an id."""
+
+    quantiles: list
+    rows: int
+    missing: int
+
+    def crowded(self) -> bool:
+        """Whether a single id, or having none, may account for more than one in ``MOST_RANGES`` of the rows."""
+        repeated = len(set(self.quantiles)) < len(self.quantiles)
+        return repeated or self.missing * MOST_RANGES > self.rows + self.missing
+
+
+def id_spread(rows: DataFrame, column: str) -> IdSpread:
+    shares = [i / MOST_RANGES for i in range(1, MOST_RANGES)]
+    quantiles, n, missing = rows.agg(
+        F.percentile_approx(column, shares), F.count(column), F.count_if(F.col(column).isNull())
+    ).first()
+    return IdSpread(quantiles or [], n, missing)
+
+
+def id_cuts(rows: DataFrame, column: str, range_rows: int, spread: IdSpread | None = None) -> list:
+    """Ascending ids that cut ``rows`` into ranges of about ``range_rows`` rows each. ``spread`` saves a pass over the rows
+    where it is known already.
 
     The cuts are quantiles, so dense clusters of ids far apart are cut inside and gaps are not. There are fewer than
     ``MOST_RANGES`` of them, whatever the size of the table: they travel with every task. Above ``MOST_RANGES *
     range_rows`` rows the ranges grow."""
-    shares = [i / MOST_RANGES for i in range(1, MOST_RANGES)]
-    found = rows.agg(F.percentile_approx(column, shares).alias("cuts"), F.count(column).alias("n")).first()
-    step = max(1, MOST_RANGES * range_rows // max(found["n"], 1))
-    return sorted(set((found["cuts"] or [])[step - 1 :: step]))
+    spread = spread or id_spread(rows, column)
+    step = max(1, MOST_RANGES * range_rows // max(spread.rows, 1))
+    return sorted(set(spread.quantiles[step - 1 :: step]))
 
 
 def id_range(column: str, cuts: list) -> Column:
@@ -131,15 +153,21 @@ def id_range(column: str, cuts: list) -> Column:
     return F.aggregate(halves, F.lit(0), halve)
 
 
-def expand_weighted(df: DataFrame, first: str, weight: str, name: str, chunk_rows: int = 1 << 16, tasks: int = 0) -> DataFrame:
+def expand_weighted(
+    df: DataFrame, first: str, weight: str, name: str, chunk_rows: int = 1 << 16, tasks: int = 0, heavy: bool = True
+) -> DataFrame:
     """Turn each row standing for ``weight`` consecutive positions starting at ``first`` into that many
     rows numbered ``name``. Rows are first cut into chunks of at most ``chunk_rows`` positions and the chunks
-    dealt to all tasks, at least ``tasks``, so the copies of a very heavy row are written by many tasks, a chunk at a time."""
+    dealt to all tasks, at least ``tasks``, so the copies of a very heavy row are written by many tasks, a chunk at a time.
+
+    Where no row is ``heavy``, rows are expanded in the task that holds them, which saves shuffling them all."""
     keep = [c for c in df.columns if c not in (first, weight)]
     end = F.col(first) + F.col(weight) - 1
     chunks = df.select(*keep, end.alias("_number_high"), F.explode(F.sequence(F.col(first), end, F.lit(chunk_rows).cast("bigint"))).alias("_chunk_low"))
-    tasks = max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return _chunk_rows(chunks.repartition(tasks, *keep, "_chunk_low"), keep, name, chunk_rows)
+    if heavy:
+        tasks = max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        chunks = chunks.repartition(tasks, *keep, "_chunk_low")
+    return _chunk_rows(chunks, keep, name, chunk_rows)
 
 
 def _chunk_rows(chunks: DataFrame, keep: Sequence[str], name: str, chunk_rows: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -139,3 +140,27 @@ def test_copies_of_one_row_are_written_by_several_tasks(spark):
     out = expand_weighted(df, "first", "n", "pos", chunk_rows=10).withColumn("task", F.spark_partition_id())
     assert out.agg(F.count("*"), F.count_distinct("pos"), F.min("pos"), F.max("pos")).first()[:] == (1000, 1000, 1, 1000)
     assert out.select("task").distinct().count() > 1
+
+
+@pytest.mark.parametrize("crowd, dealt", [("none", False), ("one id", True), ("no id", True)])
+def test_copies_are_dealt_to_other_tasks_only_if_one_impression_crowds_the_log(spark, crowd, dealt):
+    from eventtally.operators.clicks import click_row_numbers
+
+    # Made-up log of 20,000 rows, 1,000 of them repeats, some without an id, product or date. A fifth may share an id or have none.
+    n = F.col("id") % 19_000
+    shared = {"none": F.lit(False), "one id": F.col("id") % 5 == 0, "no id": F.col("id") % 5 == 0}[crowd]
+    df = spark.range(20_000).select(
+        F.when(shared, F.lit(77 if crowd == "one id" else None)).when(n % 6_000 > 0, n).alias("impression_id"),
+        F.when(n % 13 > 0, n % 3).alias("product_id"),
+        F.when(n % 7 > 0, n % 2 == 0).alias("click"),
+        F.when(n % 11 > 0, F.date_add(F.lit("2024-01-01").cast("date"), (n % 4).cast("int"))).alias("date"),
+    )
+    numbered = click_row_numbers(df)
+    exchanges = [line for line in numbered._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in line]
+    assert any("_chunk_low" in line for line in exchanges) == dealt
+
+    w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
+    expected = df.where("product_id is not null").select("product_id", F.row_number().over(w).alias("row_num"), "impression_id", "date")
+    got = numbered.select(expected.columns)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    assert numbered.groupBy("click").count().exceptAll(df.where("product_id is not null").groupBy("click").count()).isEmpty()
