forward_thirty_row_counts: number only large products day by day

Symptom: forward_thirty_row_counts wrote 323 MB of shuffle data for a click log of 63 MB (5 million rows).
Evidence: numbering cut every product into days and counted each. Most products have a row or two a day, so 2.5 million day counts were shuffled twice and joined back to 5 million rows.
Fix: only products with more than 16,384 rows are cut into days; the others are numbered whole, and if none is that large, the counts and the join go. If more than 4,096 products are that large, all are cut as before. Finding them takes one more pass over the product column.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1080 -> 869 s, shuffle 7.01 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.08 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5767 -> 4376 s, shuffle 45.68 -> 19.63 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 6.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1079 -> 867 s, shuffle 6.69 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,7 +6,7 @@ dropped by every operator here; repeated rows count each time. Within a product,
 ``date`` ascending with nulls last, then ``impression_id``.
 
 Scale notes. One product may hold a large share of all rows, and one impression may be logged many times,
-so nothing here sorts a product's rows in one task: numbering collapses copies, splits each product into
+so nothing here sorts a large product's rows in one task: numbering collapses copies, splits large products into
 buckets of one date and one range of impression ids cut at quantiles (see
 :mod:`eventtally.operators.ordinal`), and expands copies again afterwards; the checkpoint reports are derived from
 per-product and per-product-day counts, which are partially aggregated on the map side and never need a
@@ -30,6 +30,7 @@ from eventtally.operators.ordinal import (
     id_cuts,
     id_range,
     id_spread,
+    large_groups,
     small_tasks,
     with_ordinal,
 )
@@ -51,14 +52,15 @@ def click_order() -> list[Column]:
     return [F.col("date").asc_nulls_last(), F.col("impression_id").asc()]
 
 
-def _click_buckets(cuts: list) -> list[tuple[str, Column]]:
-    # Order-preserving and never null: the day (nulls last), then ranges of impression ids within it.
-    days = [
-        ("_date_missing", F.col("date").isNull()),
-        ("_date", F.coalesce(F.col("date"), F.lit("1970-01-01").cast("date"))),
-    ]
+def _click_buckets(cuts: list, large: list | None) -> list[tuple[str, Column]]:
+    """Only ``large`` products (None: all) are split, by day (nulls last), then by ranges of impression ids within it."""
+    if large == []:
+        return []
+    split = F.lit(True) if large is None else F.col("product_id").isin(large)
+    # Order-preserving and never null.
+    days = [("_date", F.when(split, F.coalesce(F.unix_date("date").cast("bigint"), F.lit(1 << 31))).otherwise(0))]
     # Were all rows in one range, its constant key would keep Spark from seeing that the rows are already dealt out.
-    return [*days, ("_id_range", id_range("impression_id", cuts))] if cuts else days
+    return [*days, ("_id_range", F.when(split, id_range("impression_id", cuts)).otherwise(0))] if cuts else days
 
 
 def click_row_numbers(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -67,9 +69,9 @@ def click_row_numbers(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS) -> Data
 
     Copies of an impression are collapsed first (counted map-side), the distinct impressions are numbered
     with their copy counts as weights, and the copies are expanded again. Numbering buckets are a
-    product-day and a range of impression ids that about ``bucket_rows`` rows of the log have, so
-    neither a product holding much of the log nor an impression logged very many times is sorted in one
-    task. If one impression makes up much of the log, copies are expanded in chunks that are spread over tasks;
+    product or, if it has very many rows, one of its days and a range of impression ids that about ``bucket_rows``
+    rows of the log have, so neither a product holding much of the log nor an impression logged very many times is
+    sorted in one task. If one impression makes up much of the log, copies are expanded in chunks that are spread over tasks;
     otherwise each task expands those of its buckets."""
     spread = id_spread(_known_products(clicks), "impression_id")
     numbered = numbered_impressions(clicks, bucket_rows, spread)
@@ -84,9 +86,9 @@ def numbered_impressions(clicks: DataFrame, bucket_rows: int = BUCKET_ROWS, spre
     rows = _known_products(clicks).select("product_id", "impression_id", "date", "click")
     cuts = id_cuts(rows, "impression_id", bucket_rows, spread)
     distinct = grouped_in_small_tasks(rows, rows.columns, {"_copies": (F.count(F.lit(1)), F.sum)})
+    buckets = _click_buckets(cuts, large_groups(rows, "product_id"))
     return with_ordinal(
-        distinct, click_order(), _click_buckets(cuts), partition_by=["product_id"], name="_first", weight="_copies",
-        tasks=small_tasks(rows),
+        distinct, click_order(), buckets, partition_by=["product_id"], name="_first", weight="_copies", tasks=small_tasks(rows)
     )
 
 

@@ -25,6 +25,8 @@ _OFFSET = "_bucket_offset"
 MOST_RANGES = 4096
 # Rows that a task groups by a nearly unique key, or sorts, at once: some 200 MB.
 TASK_ROWS = 1 << 19
+# Most groups that are told apart by name from the others, as the names travel with every task.
+MOST_LARGE = 4096
 
 
 def small_tasks(df: DataFrame) -> int:
@@ -38,6 +40,14 @@ def dealt_out(df: DataFrame, tasks: int, *keys: str) -> DataFrame:
     return df.repartition(tasks, *keys) if tasks > 1 else df
 
 
+def large_groups(df: DataFrame, key: str) -> list | None:
+    """Values of ``key`` that more than ``TASK_ROWS`` / 32 rows share: if each of the others stays whole, tasks still hold
+    about equally many rows. None if there are more than ``MOST_LARGE`` such values."""
+    large = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > TASK_ROWS // 32)
+    found = [row[0] for row in large.select(key).limit(MOST_LARGE + 1).collect()]
+    return found if len(found) <= MOST_LARGE else None
+
+
 def with_ordinal(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -50,8 +60,9 @@ def with_ordinal(
     """Add ``name`` = 1, 2, ... in ``order_by`` order within each ``partition_by`` group.
 
     ``buckets`` are ``(name, expression)`` pairs of non-nullable expressions whose ascending order is a
-    prefix of ``order_by``: every row of an earlier bucket sorts before every row of a later one. The result
-    equals ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``.
+    prefix of ``order_by``: every row of an earlier bucket sorts before every row of a later one. Without buckets, a
+    task numbers whole groups. The result equals
+    ``row_number().over(Window.partitionBy(*partition_by).orderBy(*order_by))``.
 
     With ``weight`` (a positive count column) each row stands for that many consecutive positions and
     ``name`` is the first of them -- the numbering of the rows the weights were counted from.
@@ -68,6 +79,14 @@ def with_ordinal(
         tasks = max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     keyed = dealt_out(df.select("*", *[expr.alias(b) for b, expr in buckets]), tasks, *keys)
 
+    within = Window.partitionBy(*keys).orderBy(*order_by)
+    if weight:
+        place = F.coalesce(F.sum(units).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1
+    else:
+        place = F.row_number().over(within)
+    if not buckets:
+        return keyed.withColumn(name, place.cast("bigint"))
+
     counts = keyed.groupBy(*keys).agg(F.sum(units).cast("bigint").alias(_COUNT))
     earlier = Window.partitionBy(*partition_by).orderBy(*bucket_names).rowsBetween(
         Window.unboundedPreceding, -1
@@ -77,15 +96,9 @@ def with_ordinal(
     # The rows are shuffled once, on the bucket keys: the offsets (one row per bucket) are the build side
     # of a shuffled hash join, and the numbering window then reuses the join's partitioning. Bucket keys
     # must be non-nullable expressions so that Catalyst infers no not-null filters from the join.
-    within = Window.partitionBy(*keys).orderBy(*order_by)
-    if weight:
-        before = F.coalesce(F.sum(units).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        position = F.col(_OFFSET) + before + 1
-    else:
-        position = F.col(_OFFSET) + F.row_number().over(within)
     return (
         keyed.join(offsets.hint("shuffle_hash"), on=keys, how="inner")
-        .withColumn(name, position.cast("bigint"))
+        .withColumn(name, (F.col(_OFFSET) + place).cast("bigint"))
         .drop(*bucket_names, _OFFSET)
     )
 

@@ -164,3 +164,27 @@ def test_copies_are_dealt_to_other_tasks_only_if_one_impression_crowds_the_log(s
     got = numbered.select(expected.columns)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
     assert numbered.groupBy("click").count().exceptAll(df.where("product_id is not null").groupBy("click").count()).isEmpty()
+
+
+@pytest.mark.parametrize("task_rows, most_large, joined", [(1 << 19, 4096, False), (32 * 300, 4096, True), (32 * 300, 1, True)])
+def test_only_products_with_very_many_rows_are_numbered_by_day(spark, monkeypatch, task_rows, most_large, joined):
+    from eventtally.operators import ordinal
+    from eventtally.operators.clicks import click_row_numbers
+
+    monkeypatch.setattr(ordinal, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(ordinal, "MOST_LARGE", most_large, raising=False)
+    # Made-up log: products 0 and 1 hold 2,000 rows each, 200 others 20 each. Some rows are repeated or lack an id, product or date.
+    n = F.col("id") % 7_900
+    df = spark.range(8_000).select(
+        F.when(n % 1_000 > 0, n * 7_919 % 10_007).alias("impression_id"),
+        F.when(n % 97 > 0, F.when(n % 2 == 0, n % 4 / 2).otherwise(2 + n % 400 / 2)).cast("bigint").alias("product_id"),
+        (n % 3 == 0).alias("click"),
+        F.when(n % 11 > 0, F.date_add(F.lit("1969-12-30").cast("date"), (n % 5).cast("int"))).alias("date"),
+    )
+    numbered = click_row_numbers(df, bucket_rows=1_000)
+    assert ("Join" in numbered._jdf.queryExecution().executedPlan().toString()) == joined
+
+    w = Window.partitionBy("product_id").orderBy(F.col("date").asc_nulls_last(), "impression_id")
+    expected = df.where("product_id is not null").select("product_id", F.row_number().over(w).alias("row_num"), "impression_id", "date")
+    got = numbered.select(expected.columns)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
