click_row_numbers: shuffle large logs once, not twice, before numbering

Symptom: over 50 million clicks, click_row_numbers read the log twice and shuffled all impressions twice over before numbering them: 608 and 736 MB, each written two times.
Evidence: logs over 16 million rows are also cut into ranges of ids. Spark took the range number for nullable and filtered one side of the join on it, so the two sides no longer shared their shuffles.
Fix: the range number is declared never null, which it always was.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1057 -> 775 s, shuffle 6.45 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.08 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 4825 -> 3183 s, shuffle 41.98 -> 17.31 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 6.47 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 955 -> 771 s, shuffle 6.16 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.04 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -163,7 +163,8 @@ def id_range(column: str, cuts: list) -> Column:
         return F.when(F.get(F.lit(cuts), low + half - 1) <= F.col(column), low + half).otherwise(low)
 
     halves = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(halves, F.lit(0), halve)
+    # Never null, but Spark takes the result of aggregate() for nullable.
+    return F.coalesce(F.aggregate(halves, F.lit(0), halve), F.lit(0))
 
 
 def expand_weighted(

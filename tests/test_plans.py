@@ -93,6 +93,13 @@ def test_click_rows_are_spread_over_more_tasks_as_the_log_grows(spark, where, mo
     assert dealt and all(int(n) >= tasks for n in dealt)
 
 
+def test_id_ranges_add_no_filter_that_would_have_the_log_shuffled_twice(spark, where, monkeypatch):
+    monkeypatch.setattr(ordinal, "TASK_ROWS", 700)
+    text = plan(clicks.click_row_numbers(spark.read.parquet(f"{where}/click_log.parquet"), bucket_rows=5_000))
+    # Both sides of the join read the same impressions; a filter on one side would keep Spark from reusing them.
+    assert "_id_range" in text and "isnotnull(aggregate(" not in text
+
+
 def test_top_blocks_stay_the_same_when_products_span_several_ranges(spark, where, monkeypatch):
     whole = spark_rows(cq.top_ctr_blocks(spark, where))
     monkeypatch.setattr(clicks, "RANKED_BLOCKS", 2)
